@@ -48,3 +48,14 @@ def capture(c, pattern: str, group: int = 1) -> Column:
 STATUS_FTO_PATTERN = r"fto_no=(.*FTO_\d+)&fin_year"
 # Order number of a branch or material page url (followed by source).
 DETAIL_FTO_PATTERN = r"fto_no=(.*FTO_\d+)&source"
+
+
+def canonical_url(c) -> Column:
+    """The url without its ``Digest`` parameter.
+
+    The portal signs each link with a per-session Digest token, so a link
+    and the stored fetch of the page it names differ in that token only.
+    """
+    col = _col(c)
+    no_tail = F.regexp_replace(col, r"&Digest=[^&]*", "")
+    return F.regexp_replace(no_tail, r"\?Digest=[^&]*&?", "?")

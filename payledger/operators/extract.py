@@ -65,25 +65,26 @@ def table_rows(parsed: DataFrame) -> DataFrame:
             .select("page_id", "table_idx", "row_idx", "doc_row_idx", "cells"))
 
 
-def links(parsed: DataFrame) -> DataFrame:
+def links(parsed: DataFrame, carry=()) -> DataFrame:
     """Every anchor with an href, pos being its 0-based order in the page."""
-    return (parsed.select("page_id", F.inline("doc.links"))
-            .select("page_id", "pos", "href", "text"))
+    return (parsed.select("page_id", *carry, F.inline("doc.links"))
+            .select("page_id", *carry, "pos", "href", "text"))
 
 
-def last_table_links(parsed: DataFrame, base: str = PORTAL_BASE) -> DataFrame:
+def last_table_links(parsed: DataFrame, base: str = PORTAL_BASE, carry=()) -> DataFrame:
     """Anchors inside the page's last table, nested tables included.
 
     pos numbers them from 0 in document order within that table; url is
     ``base`` followed by the href as written. Pages without a table give none.
+    ``carry`` names page columns to keep on each link row.
     """
     last = F.try_element_at(F.col("doc.tables"), F.col("doc.ntables"))
     inside = F.filter(
         F.col("doc.links"),
         lambda a: (a["pos"] >= last["first_link"]) & (a["pos"] < last["end_link"]))
     return (parsed.where(F.col("doc.ntables") > 0)
-            .select("page_id", F.posexplode(inside).alias("pos", "a"))
-            .select("page_id", F.col("pos").cast("int").alias("pos"),
+            .select("page_id", *carry, F.posexplode(inside).alias("pos", "a"))
+            .select("page_id", *carry, F.col("pos").cast("int").alias("pos"),
                     F.col("a.href").alias("href"),
                     F.concat(F.lit(base), F.col("a.href")).alias("url")))
 

@@ -40,17 +40,20 @@ def is_material(url: Column) -> Column:
     return url.contains(DETAIL_MARK) & url.contains("flg=M")
 
 
-def latest_fetch(pages: DataFrame, columns=PAGE_COLUMNS) -> DataFrame:
+def latest_fetch(pages: DataFrame, columns=PAGE_COLUMNS, key: str = "url") -> DataFrame:
     """The current fetch of each url: latest fetched_at, ties to the larger page_id.
 
+    ``key`` names the column that identifies a page (the url by default).
+
     Written as an aggregate rather than a ranking window: the partial
     aggregate collapses repeated fetches of a url (and whole-row copies)
     on the map side, so a url fetched very often, or a page stored many
     times, never lands in one task.
     """
-    others = [c for c in columns if c != "url"]
+    cols = list(columns) + ([key] if key not in columns else [])
+    others = [c for c in cols if c != key]
     picked = F.max_by(F.struct(*others), F.struct("fetched_at", "page_id")).alias("p")
-    return pages.select(*columns).groupBy("url").agg(picked).select("url", "p.*")
+    return pages.select(*cols).groupBy(key).agg(picked).select(key, "p.*")
 
 
 def distinct_fetches(pages: DataFrame, columns=PAGE_COLUMNS) -> DataFrame:
