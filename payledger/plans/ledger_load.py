@@ -1,4 +1,4 @@
-"""Loading the main ledger: the wage load with all its writes.
+"""Loading the main ledger: the wage load with all its writes, and the daily run.
 
 Order of writes, so that a failure at any point leaves a consistent state:
 
@@ -15,16 +15,24 @@ Order of writes, so that a failure at any point leaves a consistent state:
 from __future__ import annotations
 
 import re
+import traceback
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payledger.operators import ledger, queue as queue_ops
-from payledger.plans import wage
+from payledger.plans import tracking, wage
 from payledger.session import work_dir
-from payledger.sinks import store
-from payledger.sources.tables import pages as read_pages, queue as read_queue
+from payledger.sinks import csv as csv_sink, publish, store
+from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
+
+EXPORT_END = date(2021, 3, 31)
+EXPORT_DAYS = 30
+# Alert codes of the message catalogue used by the daily run.
+RUN_FAILED_CODE = "1"
 
 
 def store_root(spark: SparkSession, root: str) -> str:
@@ -41,11 +49,9 @@ class LoadResult:
     paths: dict
 
 
-def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, target: str,
-                     batch_id: str = "full") -> LoadResult:
-    load = wage.load_pending_wages(queue, pages)
-    paths = {}
-    paths["wage_load"] = store.write_version(load.rows, f"{target}/wage_load")
+def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str, batch_id: str) -> tuple[DataFrame, dict]:
+    """Steps 1 to 4: staged rows, rejects, the transactions batch and the dimensions."""
+    paths = {"wage_load": store.write_version(load.rows, f"{target}/wage_load")}
     rows = spark.read.parquet(paths["wage_load"])
     paths["rejects"] = store.write_version(load.rejects.select(*wage.REJECT_COLUMNS), f"{target}/rejects")
     txn = next(s for s in ledger.MAIN_TABLES if not s.unique)
@@ -58,6 +64,13 @@ def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, ta
         current = store.read_current(spark, f"{target}/{spec.name}", fresh.schema)
         merged = ledger.insert_if_absent(current, rows, spec.keys, spec.values)
         paths[spec.name] = store.write_version(merged, f"{target}/{spec.name}")
+    return rows, paths
+
+
+def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, target: str,
+                     batch_id: str = "full") -> LoadResult:
+    load = wage.load_pending_wages(queue, pages)
+    rows, paths = write_wage_load(spark, load, target, batch_id)
     typed = queue_ops.update_fto_type(queue, load.overview)
     advanced = queue_ops.mark_done(typed, rows)
     paths["queue"] = store.write_version(advanced, f"{target}/queue")
@@ -70,3 +83,136 @@ def wage_ledger_load(spark: SparkSession, root: str) -> DataFrame:
     result = load_main_ledger(spark, read_queue(spark, root), read_pages(spark, root),
                               store_root(spark, root))
     return wage.ledger_columns(result.rows)
+
+
+# ---------------------------------------------------------------------------
+# Ledger tables from the loaded rows
+# ---------------------------------------------------------------------------
+
+def _pending_rows(spark, root) -> DataFrame:
+    return wage.load_pending_wages(read_queue(spark, root), read_pages(spark, root)).rows
+
+
+def split_ledger_job(spark, root) -> DataFrame:
+    """Every ledger table's rows as (table, key, value) text."""
+    return ledger.split_ledger(_pending_rows(spark, root))
+
+
+INSERT_CUTOFF = "2021-03-01 00:00:00"
+
+
+def insert_if_absent_job(spark, root, cutoff: str = INSERT_CUTOFF) -> DataFrame:
+    """Banks built from rows fetched before ``cutoff``, then the later rows inserted."""
+    rows = _pending_rows(spark, root)
+    before = F.col("fetched_at") < F.to_timestamp(F.lit(cutoff))
+    spec = ledger.MAIN_TABLES[0]
+    target = ledger.first_per_key(rows.where(before), spec.keys, spec.values, drop_null_keys=True)
+    return ledger.insert_if_absent(target, rows.where(~before), spec.keys, spec.values)
+
+
+def append_transactions(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Append rows batch by batch (one batch per fetch month); replayed batches change nothing.
+
+    Each batch lands in its own ``batch_id`` partition, so writing a batch
+    again replaces exactly that batch; the ids are also recorded in a batch
+    log next to the table.
+    """
+    batched = rows.withColumn("batch_id", F.date_format(F.col("fetched_at"), "yyyy-MM"))
+    (batched.select("transact_ref_no", "page_id", "row_idx", "batch_id").write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table))
+    store.write_version(spark.read.parquet(table).select("batch_id").distinct(), f"{table}_batches")
+    return spark.read.parquet(table)
+
+
+def append_transactions_job(spark, root) -> DataFrame:
+    out = append_transactions(spark, _pending_rows(spark, root), f"{store_root(spark, root)}/transactions_by_month")
+    return out.select("transact_ref_no", "page_id", F.col("row_idx").cast("int"), "batch_id")
+
+
+def export_transactions(rows: DataFrame, banks: DataFrame, accounts: DataFrame,
+                        end: date = EXPORT_END, days: int = EXPORT_DAYS) -> DataFrame:
+    """Transactions dated from ``end - days`` to ``end`` with bank and account details.
+
+    Left joins keep every transaction; AQE broadcasts a dimension only when
+    its measured size is below the broadcast threshold.
+    """
+    start = end - timedelta(days=days)
+    recent = rows.where(F.col("transact_date").between(F.lit(start), F.lit(end)))
+    out = (recent.join(banks.select("ifsc_code", "bank_code").withColumnRenamed("bank_code", "_bank"),
+                       "ifsc_code", "left")
+           .join(accounts.select("jcn", "acc_no", "ifsc_code", F.col("prmry_acc_holder_name").alias("_holder")),
+                 ["jcn", "acc_no", "ifsc_code"], "left"))
+    return out.select("page_id", F.col("row_idx").cast("int").alias("row_idx"), "transact_ref_no",
+                      "transact_date", "ifsc_code", F.col("_bank").alias("bank_code"), "jcn",
+                      F.col("_holder").alias("prmry_acc_holder_name"), "credit_amt_due")
+
+
+def export_transactions_job(spark, root, end: date = EXPORT_END, days: int = EXPORT_DAYS) -> DataFrame:
+    """Recent transactions with bank and account details, written as CSV and read back."""
+    rows = _pending_rows(spark, root)
+    banks = ledger.first_per_key(rows, ("ifsc_code",), ("bank_code",))
+    accounts = ledger.first_per_key(rows, ("jcn", "acc_no", "ifsc_code"), ("prmry_acc_holder_name",))
+    out = export_transactions(rows, banks, accounts, end, days)
+    path = store.write_version(out, f"{store_root(spark, root)}/export_transactions")
+    csv_sink.write_csv(spark.read.parquet(path), f"{path}_csv")
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# The daily run
+# ---------------------------------------------------------------------------
+
+def run_time(pages: DataFrame) -> datetime:
+    """Run time taken from the data (latest fetch), so reruns name things alike."""
+    return pages.agg(F.max("fetched_at")).first()[0]
+
+
+def run_logs(objects: DataFrame) -> DataFrame:
+    """Run-log objects: keys under logs/ ending .csv, with content."""
+    return objects.where(F.col("object_key").startswith("logs/") & F.col("object_key").endswith(".csv")
+                         & F.col("content").isNotNull()).select("object_key", "content")
+
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("raised_at", T.TimestampType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("params", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def raise_alert(spark: SparkSession, target: str, code: str, params: dict, at: datetime) -> None:
+    """Append one alert event to the run's alert table."""
+    spark.createDataFrame([(at, code, params)], ALERT_SCHEMA).write.mode("append").parquet(f"{target}/alerts")
+
+
+def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects: DataFrame,
+              target: str, run_ts: datetime | None = None, export_days: int = EXPORT_DAYS) -> DataFrame:
+    """Load pending wage pages, archive the run log, export recent rows, advance the queue.
+
+    The ledger is written first and the queue last, as a new version, so a
+    failed run leaves the previous queue in force and is simply rerun. On
+    failure an alert (run failed, with the traceback) is recorded and the
+    error re-raised.
+    """
+    run_ts = run_ts or run_time(pages)
+    stamp = run_ts.strftime("%Y%m%d_%H%M%S")
+    try:
+        load = wage.load_pending_wages(queue, pages)
+        rows, paths = write_wage_load(spark, load, target, batch_id=run_ts.strftime("%Y-%m-%d"))
+        publish.publish(run_logs(objects), [f"{target}/archive"], publish.snapshot_name(run_ts))
+        banks = spark.read.parquet(paths["banks"])
+        accounts = spark.read.parquet(paths["accounts"])
+        export = export_transactions(rows, banks, accounts, run_ts.date(), export_days)
+        csv_sink.write_csv(export, f"{target}/exports/transactions_{stamp}")
+        advanced = tracking.queue_after_run(queue, rows, load.overview)
+        return spark.read.parquet(store.write_version(advanced, f"{target}/queue"))
+    except Exception:
+        raise_alert(spark, target, RUN_FAILED_CODE, {"traceback": traceback.format_exc()}, run_ts)
+        raise
+
+
+def etl_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run over the stored tables; returns the queue after the run."""
+    return daily_run(spark, read_queue(spark, root), read_pages(spark, root),
+                     read_table(spark, root, "stored_objects"), store_root(spark, root))
