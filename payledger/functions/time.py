@@ -26,3 +26,10 @@ def utc_time(df: DataFrame, c) -> Column:
 def utc_month(df: DataFrame, c) -> Column:
     """First day of the UTC month."""
     return F.trunc(utc_date(df, c), "month")
+
+
+def utc_timestamp_from_text(df: DataFrame, c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Parse text holding a UTC wall-clock time into a timestamp (NULL if unparsable)."""
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    wall = F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), wall).cast("timestamp")
