@@ -161,3 +161,32 @@ def report_vs_list_counts_job(spark, root) -> DataFrame:
 def extract_int(c):
     from payledger.functions.text import strip
     return F.regexp_replace(strip(c), ",", "").try_cast("int")
+
+
+def write_stage_csv(spark: SparkSession, index: DataFrame, path: str, stages, staging: str) -> DataFrame:
+    """Write the stage index as one CSV dataset per stage and read the folder back.
+
+    Only the given stages are replaced; a given stage without rows is
+    cleared; other stages keep their earlier files.
+    """
+    from pyspark.sql import types as T
+
+    from payledger.sinks import csv as csv_sink
+
+    rows = index.select("stage", "fto_no", "url")
+    csv_sink.write_partitioned_versions(rows, path, "stage", stages, staging)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("stage", "fto_no", "url")])
+    return csv_sink.read_partitioned_versions(spark, path, "stage", schema)
+
+
+def write_stage_csv_job(spark, root, stages=None) -> DataFrame:
+    """Write every stage's index (or the given stages) as CSV; return what reads back."""
+    from payledger.plans.ledger_load import store_root
+
+    catalogue = stages_table(spark, root)
+    if stages is None:
+        # The stage catalogue is a fixed, small list; its names drive one write each.
+        stages = [r.stage for r in bounded_broadcast(catalogue, MAX_STAGES).select("stage").collect()]
+    index = kept_index(read_pages(spark, root), catalogue)
+    base = store_root(spark, root)
+    return write_stage_csv(spark, index, f"{base}/stage_csv", stages, f"{base}/stage_index_staging")

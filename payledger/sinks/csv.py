@@ -44,3 +44,40 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def write_partitioned_versions(df: DataFrame, path: str, key: str, values, staging: str) -> None:
+    """Write one CSV dataset per ``key`` value, replacing only the given values.
+
+    ``df`` is first written once to ``staging`` (partitioned by ``key``), so
+    every per-value write below reads only its own partition. Each value
+    gets a new version folder ``<path>/<key>=<value>/v=N``; a value with no
+    rows gets an empty version, which clears it, while values not given
+    keep their earlier versions.
+    """
+    from pyspark.sql import functions as F
+
+    from payledger.sinks import store
+
+    spark = df.sparkSession
+    df.write.mode("overwrite").partitionBy(key).parquet(staging)
+    staged = spark.read.parquet(staging)
+    for value in values:
+        part = staged.where(F.col(key) == value).select(*df.columns)
+        store.write_version(part, f"{path}/{key}={value}", fmt="csv", **WRITE_OPTIONS)
+
+
+def read_partitioned_versions(spark: SparkSession, path: str, key: str, schema) -> DataFrame:
+    """The current version of every ``key`` folder under ``path``, as one frame."""
+    from payledger.sinks import store
+
+    paths = []
+    for name in store.list_children(spark, path):
+        if name.startswith(f"{key}="):
+            current = store.current_path(spark, f"{path}/{name}")
+            if current:
+                paths.append(current)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return read_csv(spark, paths[0], schema) if len(paths) == 1 else \
+        spark.read.options(**{k: v for k, v in READ_OPTIONS.items() if v is not None}).schema(schema).csv(paths)

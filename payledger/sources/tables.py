@@ -31,3 +31,13 @@ def pages(spark: SparkSession, root: str) -> DataFrame:
 def queue(spark: SparkSession, root: str) -> DataFrame:
     """The work queue: fto_no, done, fto_type."""
     return read_table(spark, root, "fto_queue")
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path a file stream can read for one stored table.
+
+    A file stream source needs a directory or a glob; a one-character class
+    (``fto_page[s].parquet``) turns the table's path into a glob matching
+    exactly that dataset, whether it is a single file or a folder.
+    """
+    return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
