@@ -69,7 +69,7 @@ def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str, batch
 
 def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, target: str,
                      batch_id: str = "full") -> LoadResult:
-    load = wage.load_pending_wages(queue, pages)
+    load = wage.load_pending_wages(queue, pages, materialize=store.checkpoint)
     rows, paths = write_wage_load(spark, load, target, batch_id)
     typed = queue_ops.update_fto_type(queue, load.overview)
     advanced = queue_ops.mark_done(typed, rows)
@@ -154,8 +154,10 @@ def export_transactions_job(spark, root, end: date = EXPORT_END, days: int = EXP
     banks = ledger.first_per_key(rows, ("ifsc_code",), ("bank_code",))
     accounts = ledger.first_per_key(rows, ("jcn", "acc_no", "ifsc_code"), ("prmry_acc_holder_name",))
     out = export_transactions(rows, banks, accounts, end, days)
-    path = store.write_version(out, f"{store_root(spark, root)}/export_transactions")
-    csv_sink.write_csv(spark.read.parquet(path), f"{path}_csv")
+    base = store_root(spark, root)
+    path = store.write_version(out, f"{base}/export_transactions")
+    store.write_version(spark.read.parquet(path), f"{base}/export_transactions_csv", fmt="csv",
+                        **csv_sink.WRITE_OPTIONS)
     return spark.read.parquet(path)
 
 
@@ -198,7 +200,7 @@ def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects:
     run_ts = run_ts or run_time(pages)
     stamp = run_ts.strftime("%Y%m%d_%H%M%S")
     try:
-        load = wage.load_pending_wages(queue, pages)
+        load = wage.load_pending_wages(queue, pages, materialize=store.checkpoint)
         rows, paths = write_wage_load(spark, load, target, batch_id=run_ts.strftime("%Y-%m-%d"))
         publish.publish(run_logs(objects), [f"{target}/archive"], publish.snapshot_name(run_ts))
         banks = spark.read.parquet(paths["banks"])

@@ -33,7 +33,7 @@ def raw_material_rows(current: DataFrame) -> DataFrame:
     return extract.material_rows(parse_pages(current, rows=True, links=False))
 
 
-def material_load(pages: DataFrame, seeds: DataFrame):
+def material_load(pages: DataFrame, seeds: DataFrame, materialize=None):
     """(kept rows, rejects) of the material pages named in the CSV seeds.
 
     Values are stripped only; dates and amounts stay text.
@@ -44,6 +44,8 @@ def material_load(pages: DataFrame, seeds: DataFrame):
     current = latest_fetch(keyed, key="page_key")
     found = current.join(wanted, "page_key", "left_semi").drop("page_key")
     checked = validate.validate_material(raw_material_rows(found))
+    if materialize is not None:
+        checked = materialize(checked)
     rows = clean.stamp_lineage(checked.where(F.col("reason").isNull()))
     rejects = checked.where(F.col("reason").isNotNull()).select(
         F.lit("validate").alias("step"), "reason", "url", "page_id",
@@ -76,7 +78,7 @@ def material_payments_load(spark, root) -> DataFrame:
     from payledger.sinks import store
 
     pages, seeds = _inputs(spark, root)
-    rows, rejects = material_load(pages, seeds)
+    rows, rejects = material_load(pages, seeds, materialize=store.checkpoint)
     target = _target(spark, root)
     staged = store.write_version(rows, f"{target}/material_load")
     rows = spark.read.parquet(staged).select(*MATERIAL_LOAD_COLUMNS)

@@ -83,17 +83,23 @@ def wage_payments(with_overview: DataFrame) -> WageLoad:
     return WageLoad(rows, page_rejects.unionByName(row_rejects), ov)
 
 
-def load_pending_wages(queue: DataFrame, pages: DataFrame) -> WageLoad:
+def load_pending_wages(queue: DataFrame, pages: DataFrame, materialize=None) -> WageLoad:
     """Wage payments of the pending orders' current status pages.
 
     The latest-fetch aggregate leaves the pages hash-partitioned by url, so
     the semi-join with the wanted urls shuffles only the (small) url list.
     Wanted urls without a stored page are reported as ``fetch/missing_page``.
+    ``materialize`` (for example a checkpoint) is applied to the parsed
+    pages when rows, rejects and overviews are all going to be written, so
+    the pages are parsed once.
     """
     wanted = detail_urls(queue).select("url")
     current = current_status_pages(pages)
     matched = current.join(wanted, "url", "left_semi")
-    load = wage_payments(parsed_status(matched))
+    parsed = parsed_status(matched)
+    if materialize is not None:
+        parsed = materialize(parsed)
+    load = wage_payments(parsed)
     missing = wanted.join(current.select("url"), "url", "left_anti").select(
         F.lit("fetch").alias("step"), F.lit("missing_page").alias("reason"), "url",
         F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("row_idx"))

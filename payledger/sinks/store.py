@@ -42,8 +42,9 @@ def versions(spark: SparkSession, table: str) -> list[int]:
     """Finished versions of a table, oldest first."""
     done = []
     for name in list_children(spark, table):
-        if name.startswith(VERSION_PREFIX) and exists(spark, f"{table}/{name}/_SUCCESS"):
-            done.append(int(name[len(VERSION_PREFIX):]))
+        number = name[len(VERSION_PREFIX):]
+        if name.startswith(VERSION_PREFIX) and number.isdigit() and exists(spark, f"{table}/{name}/_SUCCESS"):
+            done.append(int(number))
     return sorted(done)
 
 
@@ -68,7 +69,7 @@ def write_version(df: DataFrame, table: str, fmt: str = "parquet", **options) ->
     spark = df.sparkSession
     found = versions(spark, table)
     taken = [int(n[len(VERSION_PREFIX):]) for n in list_children(spark, table)
-             if n.startswith(VERSION_PREFIX)]
+             if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
     nxt = max(found + taken + [0]) + 1
     path = f"{table}/{VERSION_PREFIX}{nxt:08d}"
     df.write.mode("errorifexists").format(fmt).options(**options).save(path)
