@@ -66,3 +66,17 @@ def progress(queue: DataFrame) -> DataFrame:
         F.count_if(F.col("s") == "unknown").alias("unknown"))
     return agg.select("total", "done", "pending", "unknown",
                       F.try_divide(F.col("done").cast("double"), F.col("total")).alias("share_done"))
+
+
+# Reference SQL (DuckDB) for queue progress.
+QUEUE_PROGRESS_SQL = """
+WITH per AS (
+  SELECT fto_no, coalesce(bool_or(done = 1), false) AS d, coalesce(bool_or(done = 0), false) AS p
+  FROM fto_queue GROUP BY fto_no)
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE d) AS done,
+       count(*) FILTER (WHERE NOT d AND p) AS pending,
+       count(*) FILTER (WHERE NOT d AND NOT p) AS unknown,
+       CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE d))::DOUBLE / count(*) END AS share_done
+FROM per
+"""

@@ -78,3 +78,10 @@ def render_alerts_job(spark, root) -> DataFrame:
 def filter_trailing_days_job(spark, root, end: date = DEFAULT_END, days: int = DEFAULT_DAYS) -> DataFrame:
     return trailing_days(read_table(spark, root, "alert_events"), end, days).select(
         "event_id", "raised_at", "code")
+
+
+# Reference SQL (DuckDB) for the default trailing window (2021-03-01 to 2021-03-31).
+TRAILING_DAYS_SQL = """
+SELECT event_id, raised_at, code FROM alert_events
+WHERE timezone('UTC', raised_at)::DATE BETWEEN DATE '2021-03-01' AND DATE '2021-03-31'
+"""

@@ -107,3 +107,22 @@ def enrolment_call_lists_job(spark, root, end: date = WINDOW_END) -> DataFrame:
     enrolments, main, alt = _inputs(spark, root)
     persons = people(enrolments)
     return call_scripts(people_with_payments(persons, recent_payments(main, alt, end)), persons)
+
+
+def _sql_whitespace() -> str:
+    from payledger.functions.text import WHITESPACE
+    return WHITESPACE
+
+
+# Reference SQL (DuckDB) for the person table: first enrolment per person.
+LOAD_ENROLMENT_SQL = f"""
+WITH firsts AS (
+  SELECT person_id,
+         arg_min(struct_pack(name := name, jcn := jcn, village := village, enrolled_on := enrolled_on),
+                 struct_pack(d := enrolled_on, c := camp_id, n := name)) AS p
+  FROM enrolments GROUP BY person_id)
+SELECT person_id, trim(p.name, '{_sql_whitespace()}') AS name,
+       nullif(upper(trim(p.jcn, '{_sql_whitespace()}')), '') AS jcn, p.village AS village,
+       p.enrolled_on AS enrolled_on
+FROM firsts
+"""

@@ -263,3 +263,27 @@ def extract_last_table_links_job(spark, root) -> DataFrame:
     """Links of each current page's last table, made absolute."""
     parsed = parse_pages(latest_fetch(read_pages(spark, root)), rows=False, links=True)
     return extract.last_table_links(parsed).select("page_id", "pos", "url")
+
+
+# Reference SQL (DuckDB, input tables as views) for the page-store reports.
+PAGE_FETCH_FRESHNESS_SQL = """
+WITH marked AS (
+  SELECT url, page_id, fetched_at,
+         fetched_at < max(fetched_at) OVER (PARTITION BY url ORDER BY page_id
+                                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+  FROM fto_pages)
+SELECT url, count(DISTINCT page_id) AS fetches, count(*) AS rows,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       arg_max(page_id, struct_pack(f := fetched_at, p := page_id)) AS current_page_id,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM marked GROUP BY url
+"""
+
+UNCHANGED_REFETCHES_SQL = """
+WITH fetches AS (SELECT DISTINCT page_id, url, fetched_at, html FROM fto_pages),
+flagged AS (
+  SELECT url, coalesce(html = lag(html) OVER (PARTITION BY url ORDER BY fetched_at, page_id), false) AS same
+  FROM fetches)
+SELECT url, count(*) - 1 AS refetches, count(*) FILTER (WHERE same) AS unchanged
+FROM flagged GROUP BY url HAVING count(*) >= 2
+"""

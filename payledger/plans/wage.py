@@ -238,3 +238,27 @@ def pending_wage_rows(spark, root) -> DataFrame:
     """Cleaned wage payments on the orders still pending (no tables written)."""
     pages, queue = _tables(spark, root)
     return ledger_columns(load_pending_wages(queue, pages).rows)
+
+
+# Reference SQL (DuckDB, input tables as views) stating what the queue jobs return.
+PENDING_ORDERS_SQL = "SELECT fto_no FROM fto_queue WHERE done = 0"
+
+DETAIL_URLS_SQL = """
+SELECT DISTINCT fto_no,
+       'https://mis.portal.example/payorders/fto/fto_status_dtl.aspx?fto_no=' || fto_no
+       || '&fin_year=2020-2021&state_code=33' AS url
+FROM fto_queue WHERE done = 0
+"""
+
+RESOLVE_PAGES_SQL = """
+WITH wanted AS (
+  SELECT DISTINCT 'https://mis.portal.example/payorders/fto/fto_status_dtl.aspx?fto_no=' || fto_no
+         || '&fin_year=2020-2021&state_code=33' AS url
+  FROM fto_queue WHERE done = 0),
+stats AS (
+  SELECT url, arg_max(page_id, struct_pack(f := fetched_at, p := page_id)) AS page_id,
+         count(DISTINCT page_id) AS fetches
+  FROM fto_pages GROUP BY url)
+SELECT w.url, s.page_id, s.page_id IS NOT NULL AS found, coalesce(s.fetches, 0) AS fetches
+FROM wanted w LEFT JOIN stats s ON w.url = s.url
+"""

@@ -139,3 +139,50 @@ def publish_snapshot_job(spark, root, targets=None, run_ts=None) -> DataFrame:
         base = store_root(spark, root)
         targets = [f"{base}/published/primary", f"{base}/published/secondary"]
     return publish.publish(run_logs(objects), targets, publish.snapshot_name(run_ts))
+
+
+# Reference SQL (DuckDB, input tables as views) for the object-store jobs.
+LIST_OBJECTS_SQL = """
+SELECT object_key, last_modified, size_bytes FROM stored_objects
+WHERE (starts_with(object_key, 'logs/') OR starts_with(object_key, 'exports/'))
+  AND ends_with(object_key, '.csv') AND size_bytes > 0
+  AND NOT starts_with(string_split(object_key, '/')[-1], '_')
+"""
+
+READ_OBJECTS_SQL = """
+WITH keys AS (""" + LIST_OBJECTS_SQL + """)
+SELECT k.object_key, o.content, strlen(o.content)::BIGINT AS bytes, o.object_key IS NULL AS missing
+FROM keys k LEFT JOIN stored_objects o ON k.object_key = o.object_key
+"""
+
+OBJECT_STORE_USAGE_SQL = """
+SELECT split_part(object_key, '/', 1) AS prefix,
+       date_trunc('month', timezone('UTC', last_modified))::DATE AS month,
+       count(*) AS objects, sum(size_bytes)::BIGINT AS bytes, sum(size_bytes)::DOUBLE / 1024 AS kb
+FROM stored_objects GROUP BY ALL
+"""
+
+PARSE_RUN_LOGS_SQL = """
+WITH logs AS (
+  SELECT object_key, string_split(content, chr(10)) AS lines FROM stored_objects
+  WHERE starts_with(object_key, 'logs/') AND ends_with(object_key, '.csv') AND content IS NOT NULL),
+numbered AS (
+  SELECT object_key, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS line_no FROM logs),
+split AS (
+  SELECT object_key, line_no::INT AS line_no, string_split(line, ', ') AS f FROM numbered WHERE line <> '')
+SELECT object_key, line_no, f[1] AS name, TRY_CAST(f[2] AS INT) AS lineno,
+       CASE WHEN len(f) >= 8 THEN array_to_string(f[3:len(f) - 5], ', ') END AS exc_info,
+       timezone('UTC', try_strptime(f[len(f) - 4], '%Y-%m-%d %H:%M:%S')) AS logged_at,
+       f[len(f) - 3] AS filename, f[len(f) - 2] AS funcname, TRY_CAST(f[len(f) - 1] AS INT) AS levelno,
+       ltrim(f[len(f)]) AS message
+FROM split
+"""
+
+RUN_LOG_ERROR_SUMMARY_SQL = """
+WITH lines AS (""" + PARSE_RUN_LOGS_SQL + """)
+SELECT timezone('UTC', logged_at)::DATE AS day, levelno,
+       CASE WHEN contains(message, ':') THEN trim(split_part(message, ':', 1))
+            ELSE trim(regexp_extract(message, '^\\s*(\\S*)', 1)) END AS kind,
+       count(*) AS lines, count(*) FILTER (WHERE exc_info <> 'None') AS with_exception
+FROM lines GROUP BY ALL
+"""

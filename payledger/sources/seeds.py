@@ -84,3 +84,15 @@ def unparsable_json_job(spark, root) -> DataFrame:
 
 def scan_url_csv_job(spark, root) -> DataFrame:
     return scan_url_csv(_seed_files(spark, root))
+
+
+# Reference SQL (DuckDB): string elements of JSON seed files that parse as arrays.
+SCAN_URL_JSON_SQL = """
+WITH docs AS (
+  SELECT file_id, content::JSON AS doc FROM seed_files
+  WHERE format = 'json' AND json_valid(content) AND json_type(content::JSON) = 'ARRAY'),
+elements AS (
+  SELECT file_id, doc, unnest(range(json_array_length(doc)::BIGINT)) AS pos FROM docs)
+SELECT file_id, pos::INT AS pos, json_extract_string(doc, '$[' || pos || ']') AS url
+FROM elements WHERE json_type(doc, '$[' || pos || ']') = 'VARCHAR'
+"""

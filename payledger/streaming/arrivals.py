@@ -47,3 +47,10 @@ def stream_page_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
     target = f"{store_root(spark, root)}/stream_arrivals"
     return arrivals_stream(spark, stream_path(root, "fto_pages"), f"{target}/keys", f"{target}/_checkpoint")
+
+
+# Reference SQL (DuckDB) for the final per-day figures.
+PAGE_ARRIVALS_SQL = """
+SELECT timezone('UTC', fetched_at)::DATE AS fetch_day, count(DISTINCT page_id) AS pages, count(DISTINCT url) AS urls
+FROM fto_pages GROUP BY 1
+"""
