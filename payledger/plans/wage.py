@@ -234,6 +234,12 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("step", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def reject_summary_job(spark, root) -> DataFrame:
+    """Wage-load rejects counted per step and reason."""
+    pages, queue = _tables(spark, root)
+    return reject_summary(load_pending_wages(queue, pages).rejects)
+
+
 def pending_wage_rows(spark, root) -> DataFrame:
     """Cleaned wage payments on the orders still pending (no tables written)."""
     pages, queue = _tables(spark, root)
