@@ -247,16 +247,25 @@ def unchanged_refetches_job(spark, root) -> DataFrame:
     return out.where(F.col("n") >= 2).select("url", (F.col("n") - 1).alias("refetches"), "unchanged")
 
 
+def _distinct_parsed(spark, root, rows: bool, links: bool) -> DataFrame:
+    """Every distinct fetch parsed once.
+
+    Copies are collapsed by an aggregate on page_id before the parse; the
+    shuffle also spreads the CPU-bound parse over all tasks however the
+    page files are laid out (a large row group cannot be split by a scan).
+    """
+    fetches = distinct_fetches(read_pages(spark, root), ("page_id", "html"))
+    return parse_pages(fetches, rows=rows, links=links)
+
+
 def extract_links_job(spark, root) -> DataFrame:
     """Every anchor href of every stored fetch; copies of a fetch count once."""
-    parsed = parse_pages(read_pages(spark, root).select("page_id", "html"), rows=False, links=True)
-    return extract.links(parsed).select("page_id", "pos", "href").dropDuplicates(["page_id", "pos"])
+    return extract.links(_distinct_parsed(spark, root, rows=False, links=True)).select("page_id", "pos", "href")
 
 
 def extract_table_rows_job(spark, root) -> DataFrame:
     """Every table row of every stored fetch; copies of a fetch count once."""
-    parsed = parse_pages(read_pages(spark, root).select("page_id", "html"), rows=True, links=False)
-    return extract.table_rows(parsed).dropDuplicates(["page_id", "doc_row_idx"])
+    return extract.table_rows(_distinct_parsed(spark, root, rows=True, links=False))
 
 
 def extract_last_table_links_job(spark, root) -> DataFrame:
