@@ -62,7 +62,7 @@ _CELL_END = {"td", "th"}
 class _PageParser(HTMLParser):
     """Streams one page into tables, rows, cells and anchors."""
 
-    def __init__(self, want_rows: bool, want_links: bool, want_texts: bool):
+    def __init__(self, want_rows: bool, want_links: bool, want_texts):
         super().__init__(convert_charrefs=True)
         self.want_rows = want_rows
         self.want_links = want_links
@@ -99,7 +99,7 @@ class _PageParser(HTMLParser):
             "row_idx": ctx["nrows"] if ctx["table"] is not None else None,
             "doc_row_idx": len(self.rows),
             "cells": [],
-            "texts": [] if self.want_texts else None,
+            "texts": [] if self.want_texts is not False else None,
         }
         ctx["nrows"] += 1
         self.rows.append(row)
@@ -167,13 +167,19 @@ class _PageParser(HTMLParser):
         for slot in self.pending_cells:
             slot[0] = data
         self.pending_cells.clear()
-        if self.want_texts:
+        if self.want_texts is not False and self._texts_wanted_here():
             for ctx in self.stack:
                 if ctx["cell"] is not None and ctx["row"] is not None:
                     ctx["row"]["texts"].append(data)
         for link in self.open_anchors:
             link["text"].append(data)
 
+    def _texts_wanted_here(self) -> bool:
+        """Texts are kept everywhere (True) or only inside one table (its index)."""
+        if self.want_texts is True:
+            return True
+        return any(ctx["table"] == self.want_texts for ctx in self.stack)
+
     def finish(self) -> dict:
         self.close()
         # Tables still open at the end of a cut-off page end here.
@@ -193,8 +199,12 @@ class _PageParser(HTMLParser):
         }
 
 
-def parse_html(html: str | None, rows: bool = True, links: bool = True, texts: bool = False) -> dict | None:
-    """Parse one page; NULL html gives NULL."""
+def parse_html(html: str | None, rows: bool = True, links: bool = True, texts=False) -> dict | None:
+    """Parse one page; NULL html gives NULL.
+
+    ``texts`` keeps every text node of each row's cells: True for all rows,
+    a table index to keep them only for rows inside that table, or False.
+    """
     if html is None:
         return None
     parser = _PageParser(rows, links, texts)
@@ -203,13 +213,14 @@ def parse_html(html: str | None, rows: bool = True, links: bool = True, texts: b
 
 
 def parse_pages(pages: DataFrame, html_col: str = "html", rows: bool = True,
-                links: bool = True, texts: bool = False) -> DataFrame:
+                links: bool = True, texts=False) -> DataFrame:
     """Replace the html column of ``pages`` by its parsed ``doc`` struct.
 
     Filter and project ``pages`` before calling: Catalyst cannot push
     predicates or column pruning through a Python map, so whatever reaches
     this step is parsed. ``rows``/``links``/``texts`` switch off parts of
-    the output that a job does not need (they come out NULL).
+    the output that a job does not need (they come out NULL); ``texts`` may
+    name one table whose rows keep their text nodes.
     """
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = T.StructType(keep + [T.StructField("doc", DOC_TYPE)])

@@ -46,7 +46,7 @@ def current_status_pages(pages: DataFrame) -> DataFrame:
 
 def parsed_status(current: DataFrame) -> DataFrame:
     """Parse status pages and attach their overview (and its reject reason)."""
-    parsed = parse_pages(current, rows=True, links=False, texts=True)
+    parsed = parse_pages(current, rows=True, links=False, texts=extract.OVERVIEW_TABLE)
     return extract.overview(parsed)
 
 
