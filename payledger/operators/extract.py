@@ -94,9 +94,13 @@ def overview(parsed: DataFrame) -> DataFrame:
 
     Text nodes under the rows of table 3 are stripped, blanks dropped and
     every second one kept (the values); a blank value therefore shifts the
-    later ones, as the portal's layout implies. ``reason`` is ``no_table``
-    without table 3, ``short_overview`` with fewer than twelve values, else
-    NULL. state, district and pay_mode are title-cased.
+    later ones, as the portal's layout implies. ``overview_reason`` is
+    ``no_table`` without table 3, ``short_overview`` with fewer than twelve
+    values, else NULL. state, district and pay_mode are title-cased.
+
+    The parsed document is replaced by ``wage_table_rows``: the rows of
+    table 4 (nested rows included) of pages that yield wage rows, i.e. whose
+    overview parses and whose type is not exactly ``Material``.
     """
     from payledger.functions.text import title_case
 
@@ -113,7 +117,10 @@ def overview(parsed: DataFrame) -> DataFrame:
         if name in ("state", "district", "pay_mode"):
             v = title_case(v)
         cols.append(F.when(reason.isNull(), v).alias(f"ov_{name}"))
-    return staged.select(*[c for c in parsed.columns], reason.alias("overview_reason"), *cols)
+    yields = reason.isNull() & ~F.try_element_at(F.col("_vals"), F.lit(4)).eqNullSafe("Material")
+    wage_table = F.when(yields, _rows_in(_table(WAGE_TABLE))).alias("wage_table_rows")
+    keep = [c for c in parsed.columns if c != "doc"]
+    return staged.select(*keep, reason.alias("overview_reason"), *cols, wage_table)
 
 
 def wage_rows(with_overview: DataFrame) -> DataFrame:
@@ -122,10 +129,8 @@ def wage_rows(with_overview: DataFrame) -> DataFrame:
     Pages whose overview is rejected, or whose order type is exactly
     ``Material``, give none. fto_no comes from the url.
     """
-    pages = with_overview.where(
-        F.col("overview_reason").isNull() & ~F.col("ov_fto_type").eqNullSafe("Material"))
-    rows = _rows_in(_table(WAGE_TABLE))
-    exploded = pages.select("page_id", "url", "fetched_at", "server", F.explode(rows).alias("r"))
+    exploded = with_overview.select("page_id", "url", "fetched_at", "server",
+                                    F.explode("wage_table_rows").alias("r"))
     cells = [F.try_element_at(F.col("r.cells"), F.lit(pos)).alias(name) for name, pos in WAGE_CELLS]
     return exploded.select(
         "page_id", F.col("r.doc_row_idx").alias("row_idx"),

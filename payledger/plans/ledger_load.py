@@ -50,20 +50,31 @@ class LoadResult:
 
 
 def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str, batch_id: str) -> tuple[DataFrame, dict]:
-    """Steps 1 to 4: staged rows, rejects, the transactions batch and the dimensions."""
+    """Steps 1 to 4: staged rows, then rejects, the transactions batch and the dimensions.
+
+    Once the rows are written, the other tables are independent of each
+    other, so their jobs are submitted together and run concurrently; any
+    failure is raised after all of them have finished.
+    """
     paths = {"wage_load": store.write_version(load.rows, f"{target}/wage_load")}
     rows = spark.read.parquet(paths["wage_load"])
-    paths["rejects"] = store.write_version(load.rejects.select(*wage.REJECT_COLUMNS), f"{target}/rejects")
     txn = next(s for s in ledger.MAIN_TABLES if not s.unique)
-    store.write_batch(rows.select(*txn.keys, *txn.values), f"{target}/transactions", batch_id)
-    paths["transactions"] = f"{target}/transactions"
-    for spec in ledger.MAIN_TABLES:
-        if not spec.unique:
-            continue
+
+    def rejects():
+        return "rejects", store.write_version(load.rejects.select(*wage.REJECT_COLUMNS), f"{target}/rejects")
+
+    def transactions():
+        store.write_batch(rows.select(*txn.keys, *txn.values), f"{target}/transactions", batch_id)
+        return "transactions", f"{target}/transactions"
+
+    def dimension(spec):
         fresh = ledger.first_per_key(rows, spec.keys, spec.values, drop_null_keys=True)
         current = store.read_current(spark, f"{target}/{spec.name}", fresh.schema)
         merged = ledger.insert_if_absent(current, rows, spec.keys, spec.values)
-        paths[spec.name] = store.write_version(merged, f"{target}/{spec.name}")
+        return spec.name, store.write_version(merged, f"{target}/{spec.name}")
+
+    steps = [rejects, transactions] + [lambda s=s: dimension(s) for s in ledger.MAIN_TABLES if s.unique]
+    paths.update(store.run_together(steps))
     return rows, paths
 
 

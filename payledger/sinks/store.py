@@ -103,3 +103,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def run_together(steps) -> dict:
+    """Run independent write steps as concurrent Spark jobs; each returns (name, path).
+
+    Spark schedules jobs from several driver threads side by side, which
+    hides the fixed cost of many small writes. Every step is awaited before
+    the first failure, if any, is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        results, errors = {}, []
+        for f in futures:
+            try:
+                name, path = f.result()
+                results[name] = path
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
