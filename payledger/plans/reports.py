@@ -8,7 +8,7 @@ block or bank holding a large share of the rows does not overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.text import strip, title_case
@@ -16,6 +16,7 @@ from payledger.operators import clean, extract, validate
 from payledger.operators.html import parse_pages
 from payledger.operators.pages import distinct_fetches, is_status, latest_fetch
 from payledger.operators.rank import top_k_rank
+from payledger.operators.sequence import max_before, previous_in_order
 from payledger.plans import branch, discovery, wage
 from payledger.sources.tables import pages as read_pages, queue as read_queue
 
@@ -164,35 +165,43 @@ def _first_per_fetch(rows: DataFrame) -> DataFrame:
 
 
 def payment_status_changes_job(spark, root) -> DataFrame:
-    """Payments whose status changed between consecutive fetches of a status page."""
+    """Payments whose status changed between consecutive fetches of a status page.
+
+    Each fetch learns the page_id of the url's previous fetch (spread by
+    range, so a page refetched very often is not sequenced in one task);
+    a payment row then meets its row on that previous fetch by an
+    equi-join on (url, reference, page_id), at most one match per row.
+    """
     pages = read_pages(spark, root)
     rows = _first_per_fetch(all_status_payments(pages))
     fetches = distinct_fetches(pages.where(is_status(F.col("url"))), ("page_id", "url", "fetched_at"))
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    fetches = fetches.withColumn("seq", F.row_number().over(order))
-    seq = rows.join(fetches, ["url", "page_id", "fetched_at"])
-    w = Window.partitionBy("url", "transact_ref_no").orderBy("seq")
-    paired = seq.select("url", "transact_ref_no", "page_id", "status", "seq",
-                        F.lag("seq").over(w).alias("prev_seq"),
-                        F.lag("page_id").over(w).alias("old_page_id"),
-                        F.lag("status").over(w).alias("old_status"))
-    changed = paired.where((F.col("prev_seq") == F.col("seq") - 1)
-                           & ~F.col("status").eqNullSafe(F.col("old_status")))
+    steps = previous_in_order(fetches, ["url"], ["fetched_at", "page_id"], ["page_id"]).where("prev_found")
+    new = rows.join(steps.select("page_id", F.col("prev_page_id").alias("old_page_id")), "page_id")
+    old = rows.select("url", "transact_ref_no", F.col("page_id").alias("old_page_id"),
+                      F.col("status").alias("old_status"))
+    paired = new.join(old, ["url", "transact_ref_no", "old_page_id"])
+    changed = paired.where(~F.col("status").eqNullSafe(F.col("old_status")))
     return changed.select("url", "transact_ref_no", "old_page_id", F.col("page_id").alias("new_page_id"),
                           "old_status", F.col("status").alias("new_status"))
 
 
 def payment_status_history_job(spark, root) -> DataFrame:
-    """Type-2 history: one version per run of equal statuses across fetches."""
+    """Type-2 history: one version per run of equal statuses across fetches.
+
+    A version starts where the status differs from the reference's previous
+    fetch; it ends at the next start. Both neighbours are found by range, so
+    a reference seen on a very often refetched page is not one task's sort.
+    """
     rows = _first_per_fetch(all_status_payments(read_pages(spark, root)))
     per_ref = rows.groupBy("transact_ref_no", "fetched_at", "page_id").agg(
         F.first("status").alias("status"))
-    w = Window.partitionBy("transact_ref_no").orderBy("fetched_at", "page_id")
-    marked = per_ref.withColumn("_prev", F.lag("status").over(w)).withColumn("_n", F.row_number().over(w))
-    starts = marked.where((F.col("_n") == 1) | ~F.col("status").eqNullSafe(F.col("_prev")))
-    v = Window.partitionBy("transact_ref_no").orderBy("fetched_at", "page_id")
-    out = starts.select("transact_ref_no", "status", F.col("fetched_at").alias("valid_from"),
-                        F.lead("fetched_at").over(v).alias("valid_to"))
+    marked = previous_in_order(per_ref, ["transact_ref_no"], ["fetched_at", "page_id"], ["status"])
+    starts = marked.where(~F.col("prev_found") | ~F.col("status").eqNullSafe(F.col("prev_status")))
+    starts = starts.select("transact_ref_no", "fetched_at", "page_id", "status")
+    ends = previous_in_order(starts, ["transact_ref_no"], ["fetched_at", "page_id"], ["fetched_at"],
+                             prefix="next_", descending=True)
+    out = ends.select("transact_ref_no", "status", F.col("fetched_at").alias("valid_from"),
+                      F.col("next_fetched_at").alias("valid_to"))
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -218,31 +227,40 @@ def compare_main_alt_ledgers_job(spark, root) -> DataFrame:
 
 
 def page_fetch_freshness_job(spark, root) -> DataFrame:
-    """Per url: fetch counts, first and last fetch, current page and late arrivals."""
+    """Per url: fetch counts, first and last fetch, current page and late arrivals.
+
+    Copies of a fetch collapse first (counted, map-side). A fetch is late
+    when an earlier page_id of its url was fetched later: the running
+    maximum of fetched_at in page_id order, computed by range so a url
+    fetched very often is spread over tasks.
+    """
     pages = read_pages(spark, root).select("url", "page_id", "fetched_at")
-    by_id = Window.partitionBy("url").orderBy("page_id").rangeBetween(Window.unboundedPreceding, -1)
-    late = pages.withColumn("_late", F.col("fetched_at") < F.max("fetched_at").over(by_id))
-    return late.groupBy("url").agg(
-        F.count_distinct("page_id").alias("fetches"),
-        F.count(F.lit(1)).alias("rows"),
+    per_fetch = pages.groupBy("url", "page_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("fetched_at").alias("fetched_at"))
+    marked = max_before(per_fetch, ["url"], ["page_id"], "fetched_at", out="_later")
+    late = F.coalesce(F.col("fetched_at") < F.col("_later"), F.lit(False))
+    return marked.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum("copies").alias("rows"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("current_page_id"),
-        F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("late_rows"))
+        F.sum(F.when(late, F.col("copies")).otherwise(0)).alias("late_rows"))
 
 
 def unchanged_refetches_job(spark, root) -> DataFrame:
     """Per url fetched twice or more: refetches and those identical to the previous fetch.
 
     Pages are compared by SHA-256 digest and length, computed in the scan,
-    so no html crosses the shuffle.
+    so no html crosses the shuffle; the previous fetch of each url is found
+    by range, so a url fetched very often is not sequenced in one task.
     """
     pages = read_pages(spark, root).select(
         "url", "page_id", "fetched_at", F.sha2("html", 256).alias("digest"), F.length("html").alias("size"))
     fetches = distinct_fetches(pages, ("page_id", "url", "fetched_at", "digest", "size"))
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    same = ((F.lag("digest").over(w) == F.col("digest")) & (F.lag("size").over(w) == F.col("size")))
-    flagged = fetches.withColumn("_same", F.coalesce(same, F.lit(False)))
+    seq = previous_in_order(fetches, ["url"], ["fetched_at", "page_id"], ["digest", "size"])
+    same = F.col("prev_found") & (F.col("prev_digest") == F.col("digest")) & (F.col("prev_size") == F.col("size"))
+    flagged = seq.withColumn("_same", F.coalesce(same, F.lit(False)))
     out = flagged.groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.count_if("_same").alias("unchanged"))
     return out.where(F.col("n") >= 2).select("url", (F.col("n") - 1).alias("refetches"), "unchanged")
 
