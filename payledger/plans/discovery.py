@@ -27,12 +27,15 @@ def stages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fto_stages").select("stage", "run_order")
 
 
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return len(df.limit(max_rows + 1).collect()) <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` after checking it holds at most ``max_rows`` rows."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"refusing to broadcast {n} rows (bound {max_rows})")
-    return F.broadcast(df)
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows;
+    larger, it is returned unmarked and the planner shuffles both sides."""
+    return F.broadcast(df) if fits(df, max_rows) else df
 
 
 def page_links(pages: DataFrame, kind) -> DataFrame:
@@ -47,14 +50,30 @@ def current_list_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(latest_fetch(pages.where(is_list(F.col("url")))), rows=False, links=True)
 
 
-def stage_links(links: DataFrame, stages: DataFrame, required: list[str]) -> DataFrame:
+def stage_links(links: DataFrame, stages: DataFrame, required: list[str],
+                max_broadcast: int = MAX_STAGES) -> DataFrame:
     """Links tagged with every stage they name: href contains each ``required``
     substring and ``stage + '&'`` (case-sensitive substrings, so ``P&`` also
     matches any value ending in P and one link can give several rows)."""
-    cond = F.col("href").contains(F.concat(F.col("stage"), F.lit("&")))
+    others = F.lit(True)
     for s in required:
-        cond = cond & F.col("href").contains(F.lit(s))
-    return links.join(bounded_broadcast(stages, MAX_STAGES), cond, "inner")
+        others = others & F.col("href").contains(F.lit(s))
+    if fits(stages, max_broadcast):
+        cond = F.col("href").contains(F.concat(F.col("stage"), F.lit("&"))) & others
+        return links.join(F.broadcast(stages), cond, "inner")
+    # A catalogue too large to broadcast: the same matches by an equi-join.
+    # A stage matches when it equals a substring of href that ends right
+    # before an '&'; such substrings are listed up to the longest stage name.
+    longest = stages.agg(F.max(F.length("stage"))).first()[0] or 0
+    href = F.col("href")
+    amps = F.filter(F.sequence(F.lit(2), F.greatest(F.length(href), F.lit(2))),
+                    lambda i: F.substr(href, i, F.lit(1)) == "&")
+    starts = lambda p: F.sequence(F.greatest(p - longest, F.lit(1)), p - 1)
+    cands = F.array_distinct(F.flatten(F.transform(
+        amps, lambda p: F.transform(starts(p), lambda j: F.substr(href, j, p - j)))))
+    tagged = links.where(others).withColumn("_cand", F.explode(cands))
+    joined = tagged.join(stages.withColumnRenamed("stage", "_cand"), "_cand").withColumnRenamed("_cand", "stage")
+    return joined.select(*links.columns, *stages.columns)
 
 
 def block_links(pages: DataFrame, stages: DataFrame) -> DataFrame:
@@ -185,8 +204,9 @@ def write_stage_csv_job(spark, root, stages=None) -> DataFrame:
 
     catalogue = stages_table(spark, root)
     if stages is None:
-        # The stage catalogue is a fixed, small list; its names drive one write each.
-        stages = [r.stage for r in bounded_broadcast(catalogue, MAX_STAGES).select("stage").collect()]
+        # The stage catalogue is a fixed list of approval stages; its names
+        # drive one write each.
+        stages = [r.stage for r in catalogue.select("stage").collect()]
     index = kept_index(read_pages(spark, root), catalogue)
     base = store_root(spark, root)
     return write_stage_csv(spark, index, f"{base}/stage_csv", stages, f"{base}/stage_index_staging")

@@ -70,3 +70,4 @@ def test_max_before_matches_running_max(spark):
     finally:
         _restore(spark)
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
