@@ -1,4 +1,4 @@
-"""Page parsing: the one Python stage of the library.
+"""Page parsing: the main Python stage of the library.
 
 Stored pages are raw HTML. Everything the jobs need from a page is its
 tables, its table rows with their cells and its anchors, so one parse per
