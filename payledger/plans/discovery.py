@@ -29,7 +29,7 @@ def stages_table(spark: SparkSession, root: str) -> DataFrame:
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return len(df.limit(max_rows + 1).collect()) <= max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
