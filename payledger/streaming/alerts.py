@@ -1,11 +1,15 @@
 """Alert events rendered as they stream in, each event once.
 
-Each micro-batch keeps one row per event_id, drops ids already rendered in
-earlier batches (an anti-join against the output table, excluding the
-batch's own partition so that a replayed batch writes the same rows
-again), renders the rest and writes them into the batch's partition. The
-output table therefore holds every event exactly once, whatever the
-arrival order, repeats or restarts.
+Repeats are dropped by the stream itself (``dropDuplicates`` on event_id),
+whose state store remembers every id seen: a micro-batch only looks up its
+own ids, so the work per batch does not grow with the stream's history.
+No watermark bounds that state, because a copy of an event may arrive at
+any time; a state store provider that keeps state on disk (RocksDB, set by
+``build_session``) holds it. Each batch renders its new events and writes
+them into its own ``batch_id`` partition; a replayed batch reuses the
+state of its start and rewrites the same partition. The output table
+therefore holds every event exactly once, whatever the arrival order,
+repeats or restarts.
 """
 
 from __future__ import annotations
@@ -14,18 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.plans import alerts
-from payledger.sinks import store
 
 OUTPUT_COLUMNS = ("event_id", "code", "subject", "body", "ok")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, templates: DataFrame,
                   target: str) -> None:
-    events = alerts.distinct_events(batch)
-    if store.exists(spark, target):
-        earlier = spark.read.parquet(target).where(F.col("batch_id") != batch_id).select("event_id")
-        events = events.join(earlier, "event_id", "left_anti")
-    rendered = alerts.render(events, templates).select(*OUTPUT_COLUMNS)
+    rendered = alerts.render(batch, templates).select(*OUTPUT_COLUMNS)
     (rendered.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
@@ -36,7 +35,8 @@ def render_stream(spark: SparkSession, events_path: str, templates: DataFrame, t
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(events_path).writeStream
+    events = reader.parquet(events_path).select("event_id", "raised_at", "code", "params")
+    query = (events.dropDuplicates(["event_id"]).writeStream
              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, templates, target))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -50,6 +50,10 @@ def test_streamed_alerts_each_event_once(spark, data_dir, scratch):
     expected = alerts.render(alerts.distinct_events(events), templates)
     assert _key(out.collect()) == _key(expected.collect())
     assert out.count() == out.select("event_id").distinct().count()
+    # Restart with a new file of repeated events: nothing is rendered twice.
+    events.limit(20).write.parquet(f"{scratch}/events/part999")
+    again = alert_stream.render_stream(spark, src, templates, f"{scratch}/out", f"{scratch}/ck", 1)
+    assert _key(again.collect()) == _key(expected.collect())
 
 
 def test_page_arrivals_count_late_rows_in_their_day(spark, data_dir, scratch):
