@@ -11,10 +11,14 @@ Both are written into a ``batch_id`` partition with dynamic overwrite, so
 a replayed batch rewrites exactly what it wrote before. The ledger is then
 the rows of the current fetch of each url (latest fetched_at, ties to the
 larger page_id) over everything recorded, which is why a late row with an
-older fetched_at never replaces a newer fetch. After the ledger rows, a
-new queue version is written with the batch's loaded orders marked done
-(done only ever turns on, so each batch needs only its own rows). The
-stream's checkpoint makes a restart resume after the last committed batch.
+older fetched_at never replaces a newer fetch.
+
+After the ledger rows, the batch records the order numbers it loaded
+(``done``, again one ``batch_id`` partition). The queue's state is the
+input queue with every recorded order marked done: done only ever turns
+on, so a batch needs only its own rows and never rewrites the whole queue.
+The stream's checkpoint makes a restart resume after the last committed
+batch.
 """
 
 from __future__ import annotations
@@ -54,12 +58,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wanted:
     _write_partition(status.select("url", "page_id", "fetched_at"), f"{target}/fetches", batch_id)
     load = wage.wage_payments(wage.parsed_status(status))
     _write_partition(load.rows, f"{target}/rows", batch_id)
-    # Advance the queue from this batch alone: an order once loaded stays done,
-    # so the batch's own rows are enough and no batch rereads the whole ledger.
-    current = store.read_current(spark, f"{target}/queue", queue.schema)
-    state = queue if store.current_path(spark, f"{target}/queue") is None else current
+    # Advance the queue from this batch alone, after its ledger rows are written.
     written = spark.read.parquet(f"{target}/rows").where(F.col("batch_id") == batch_id)
-    store.write_version(queue_ops.mark_done(state, written.select("fto_no")), f"{target}/queue")
+    _write_partition(written.select("fto_no").distinct(), f"{target}/done", batch_id)
+
+
+def current_queue(spark: SparkSession, queue: DataFrame, target: str) -> DataFrame:
+    """The queue as advanced by every batch recorded so far."""
+    if not store.exists(spark, f"{target}/done"):
+        return queue_ops.mark_done(queue, spark.createDataFrame([], "fto_no string"))
+    return queue_ops.mark_done(queue, spark.read.parquet(f"{target}/done").select("fto_no"))
 
 
 def ingest_pages(spark: SparkSession, pages_path: str, queue: DataFrame, target: str,

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from payledger.plans import alerts, wage
 from payledger.sinks import csv as csv_sink, publish, store
 from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
+from payledger.operators import queue as queue_ops
 from payledger.streaming import alerts as alert_stream, arrivals, ingest
 
 
@@ -38,7 +39,9 @@ def test_incremental_ingest_equals_batch_and_survives_restart_and_replay(spark,
     batch = spark.read.parquet(f"{scratch}/pages/part001", f"{scratch}/pages/part002")
     ingest.process_batch(spark, batch, 0, wage.detail_urls(queue).select("url"), queue, target)
     assert _key(ingest.current_ledger(spark, target).transform(wage.ledger_columns).collect()) == expected
-    assert store.current_path(spark, f"{target}/queue") is not None
+    advanced = ingest.current_queue(spark, queue, target)
+    want_queue = queue_ops.mark_done(queue, wage.load_pending_wages(queue, pages).rows.select("fto_no"))
+    assert sorted(map(tuple, advanced.collect()), key=repr) == sorted(map(tuple, want_queue.collect()), key=repr)
 
 
 def test_streamed_alerts_each_event_once(spark, data_dir, scratch):
