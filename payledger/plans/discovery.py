@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from payledger.operators import extract, validate
 from payledger.operators.html import parse_pages
-from payledger.operators.pages import is_list, is_report, latest_fetch
+from payledger.operators.pages import distinct_fetches, is_list, is_report, latest_fetch
+from payledger.operators.sequence import previous_in_order
 from payledger.sources.tables import pages as read_pages, read_table
 
 DEFAULT_DISTRICT = "KORANDA"
@@ -92,22 +93,53 @@ def order_links(parsed_lists: DataFrame, base: str = extract.PORTAL_BASE, carry=
     return links.select("page_id", *carry, "pos", "href", "url", *extract.fto_index_fields(F.col("href")))
 
 
-def index_candidates(pages: DataFrame, stages: DataFrame) -> DataFrame:
-    """Every order link reached from a report link at a stage, before validation."""
+def index_candidates(pages: DataFrame, stages: DataFrame, every_fetch: bool = False) -> DataFrame:
+    """Every order link reached from a report link at a stage, before validation.
+
+    List pages are read at their current fetch, or at every distinct fetch
+    when ``every_fetch`` (for histories over time).
+    """
     reports = block_links(pages, stages).select("stage", "run_order", F.col("href").alias("list_url"))
-    lists = current_list_pages(pages).select(
+    if every_fetch:
+        fetches = distinct_fetches(pages.where(is_list(F.col("url"))))
+        parsed = parse_pages(fetches, rows=False, links=True)
+    else:
+        parsed = current_list_pages(pages)
+    lists = parsed.select(
         "page_id", F.col("url").alias("list_url"), F.col("fetched_at").alias("list_fetched_at"), "doc")
     orders = order_links(lists, carry=("list_url", "list_fetched_at"))
     return reports.join(orders, "list_url")
 
 
-def stage_index(pages: DataFrame, stages: DataFrame) -> DataFrame:
+def stage_index(pages: DataFrame, stages: DataFrame, every_fetch: bool = False) -> DataFrame:
     """Index rows with their validation reason (NULL when kept)."""
-    return validate.validate_fto_index(index_candidates(pages, stages))
+    return validate.validate_fto_index(index_candidates(pages, stages, every_fetch))
+
+
+def kept_index(pages: DataFrame, stages: DataFrame, every_fetch: bool = False) -> DataFrame:
+    return stage_index(pages, stages, every_fetch).where(F.col("reason").isNull())
 
 
-def kept_index(pages: DataFrame, stages: DataFrame) -> DataFrame:
-    return stage_index(pages, stages).where(F.col("reason").isNull())
+def stage_transitions(index: DataFrame) -> DataFrame:
+    """Per order, each change of the stage it is listed at, over list fetches.
+
+    Every list fetch naming an order is one observation of its stage (the
+    highest run_order when one page lists it at several stages, as for the
+    current stage). Observations are ordered by (list fetched_at, page_id);
+    a new version starts where the stage differs from the previous
+    observation's, and carries the previous version's stage and start, so
+    ``seen_from - prev_seen_from`` is the time spent at ``prev_stage``.
+    Neighbours are found by range, so an order named on very many fetches
+    is not one task's sort.
+    """
+    obs = index.groupBy("fto_no", "page_id", "list_fetched_at").agg(
+        F.max_by("stage", F.struct("run_order", "stage")).alias("stage"))
+    marked = previous_in_order(obs, ["fto_no"], ["list_fetched_at", "page_id"], ["stage"])
+    starts = marked.where(~F.col("prev_found") | ~F.col("stage").eqNullSafe(F.col("prev_stage")))
+    starts = starts.select("fto_no", "list_fetched_at", "page_id", "stage")
+    linked = previous_in_order(starts, ["fto_no"], ["list_fetched_at", "page_id"], ["stage", "list_fetched_at"])
+    return linked.select("fto_no", "stage", F.col("list_fetched_at").alias("seen_from"), "page_id",
+                         "prev_stage", F.col("prev_list_fetched_at").alias("prev_seen_from"))
 
 
 # ---------------------------------------------------------------------------
@@ -161,6 +193,11 @@ def fto_current_stage_job(spark, root) -> DataFrame:
         F.count_distinct("stage").alias("stages"))
 
 
+def stage_transitions_job(spark, root) -> DataFrame:
+    """Stage changes of every listed order across all stored list-page fetches."""
+    return stage_transitions(kept_index(read_pages(spark, root), stages_table(spark, root), every_fetch=True))
+
+
 def report_vs_list_counts_job(spark, root) -> DataFrame:
     """Report cell counts against the distinct orders on the linked list page."""
     pages = read_pages(spark, root)
