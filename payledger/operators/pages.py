@@ -18,6 +18,8 @@ STATUS_MARK = "fto_status_dtl.aspx"     # order status: overview and wage rows
 DETAIL_MARK = "fto_trasction_dtl.aspx"  # branch (flg=W) or material (flg=M) rows
 
 PAGE_COLUMNS = ("page_id", "url", "html", "fetched_at", "server")
+# What a parse for links needs: no server, so the scan does not read it.
+LINK_COLUMNS = ("page_id", "url", "html", "fetched_at")
 
 
 def is_report(url: Column) -> Column:

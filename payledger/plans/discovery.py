@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payledger.operators import extract, validate
 from payledger.operators.html import parse_pages
-from payledger.operators.pages import distinct_fetches, is_list, is_report, latest_fetch
+from payledger.operators.pages import LINK_COLUMNS, distinct_fetches, is_list, is_report, latest_fetch
 from payledger.operators.sequence import previous_in_order
 from payledger.sources.tables import pages as read_pages, read_table
 
@@ -41,14 +41,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def page_links(pages: DataFrame, kind) -> DataFrame:
     """All anchors of the current fetch of each page of one kind."""
-    current = latest_fetch(pages.where(kind(F.col("url"))))
+    current = latest_fetch(pages.where(kind(F.col("url"))), LINK_COLUMNS)
     parsed = parse_pages(current, rows=False, links=True)
     return extract.links(parsed, carry=("url", "fetched_at"))
 
 
 def current_list_pages(pages: DataFrame) -> DataFrame:
     """Parsed current fetch of every list page (anchors only)."""
-    return parse_pages(latest_fetch(pages.where(is_list(F.col("url")))), rows=False, links=True)
+    return parse_pages(latest_fetch(pages.where(is_list(F.col("url"))), LINK_COLUMNS), rows=False, links=True)
 
 
 def stage_links(links: DataFrame, stages: DataFrame, required: list[str],
@@ -101,7 +101,7 @@ def index_candidates(pages: DataFrame, stages: DataFrame, every_fetch: bool = Fa
     """
     reports = block_links(pages, stages).select("stage", "run_order", F.col("href").alias("list_url"))
     if every_fetch:
-        fetches = distinct_fetches(pages.where(is_list(F.col("url"))))
+        fetches = distinct_fetches(pages.where(is_list(F.col("url"))), LINK_COLUMNS)
         parsed = parse_pages(fetches, rows=False, links=True)
     else:
         parsed = current_list_pages(pages)

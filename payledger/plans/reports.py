@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payledger.functions.text import strip, title_case
 from payledger.operators import clean, extract, validate
 from payledger.operators.html import parse_pages
-from payledger.operators.pages import distinct_fetches, is_status, latest_fetch
+from payledger.operators.pages import LINK_COLUMNS, distinct_fetches, is_status, latest_fetch
 from payledger.operators.rank import top_k_rank
 from payledger.operators.sequence import max_before, previous_in_order
 from payledger.plans import branch, discovery, wage
@@ -288,7 +288,7 @@ def extract_table_rows_job(spark, root) -> DataFrame:
 
 def extract_last_table_links_job(spark, root) -> DataFrame:
     """Links of each current page's last table, made absolute."""
-    parsed = parse_pages(latest_fetch(read_pages(spark, root)), rows=False, links=True)
+    parsed = parse_pages(latest_fetch(read_pages(spark, root), LINK_COLUMNS), rows=False, links=True)
     return extract.last_table_links(parsed).select("page_id", "pos", "url")
 
 
