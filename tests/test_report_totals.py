@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from payledger.plans import reports
+from payledger.sources.tables import pages as read_pages
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,17 @@ def test_bank_rejection_rates(spark, odd):
         groups[ifsc][1] += status == "rejected"
     want = sorted(((k, d, r, r / d) for k, (d, r) in groups.items()), key=repr)
     assert _rows(reports.bank_rejection_rates_job(spark, root)) == want
+
+
+def test_ifsc_bank_conflicts(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    rows = reports.all_status_payments(read_pages(spark, root)).select("ifsc_code", "bank_code").collect()
+    codes, counts = defaultdict(set), defaultdict(int)
+    for r in rows:
+        counts[r.ifsc_code] += 1
+        if r.bank_code is not None:
+            codes[r.ifsc_code].add(r.bank_code)
+    want = sorted(((k, sorted(v), counts[k]) for k, v in codes.items() if len(v) >= 2), key=repr)
+    got = sorted(((r.ifsc_code, list(r.bank_codes), r.rows) for r in reports.ifsc_bank_conflicts_job(spark, root).collect()),
+                 key=repr)
+    assert got == want
