@@ -68,8 +68,11 @@ def _ranges(df: DataFrame, keys, order, descending: bool, extra: list[StructFiel
     """
     cols = _sort_columns(keys, order, descending)
     # A fixed range count: adaptive execution never coalesces it, so both
-    # reads of the reused exchange see the same ranges.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # reads of the reused exchange see the same ranges. Clusters that size
+    # shuffles through adaptive coalescing set a large initial count; use it.
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n = int(initial or conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     schema = StructType(list(df.schema.fields) + extra + [
         StructField(FIRST, BooleanType(), False), StructField(LAST, BooleanType(), False)])
