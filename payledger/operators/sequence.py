@@ -16,7 +16,8 @@ The operators here give the same answers with the work spread by range:
    start its correction, which is broadcast and joined back.
 
 Both uses of the ranged rows read one exchange that Spark reuses, so they
-see the same ranges. Rows must be unique on ``keys + order``.
+see the same ranges (with exchange reuse switched off, the ranged rows are
+checkpointed instead). Rows must be unique on ``keys + order``.
 """
 
 from __future__ import annotations
@@ -74,6 +75,12 @@ def _ranges(df: DataFrame, keys, order, descending: bool, extra: list[StructFiel
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     n = int(initial or conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    if conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without exchange reuse each branch would sample its own ranges;
+        # a reliable checkpoint fixes one set of ranges for both.
+        from payledger.sinks.store import checkpoint
+
+        ranged = checkpoint(ranged)
     schema = StructType(list(df.schema.fields) + extra + [
         StructField(FIRST, BooleanType(), False), StructField(LAST, BooleanType(), False)])
     arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType), f.nullable) for f in schema.fields])

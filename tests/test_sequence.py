@@ -71,3 +71,17 @@ def test_max_before_matches_running_max(spark):
         _restore(spark)
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
+
+
+def test_previous_in_order_without_exchange_reuse(spark):
+    df = spark.createDataFrame(_rows(4), "k string, at timestamp, id long, v int")
+    w = Window.partitionBy("k").orderBy("at", "id")
+    want = sorted(df.select("id", F.lag("v").over(w).alias("p")).collect())
+    _narrow(spark)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(previous_in_order(df, ["k"], ["at", "id"], ["v"]).select("id", "prev_v").collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+        _restore(spark)
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
