@@ -155,8 +155,9 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                out: str = "max_before") -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` (a timestamp or number) over
-    the earlier rows of the same ``keys`` in ``order``; NULL when there is none.
+    """Add ``out``: the largest non-null ``value`` (a timestamp, an integer below
+    2**53 or a finite float) over the earlier rows of the same ``keys`` in
+    ``order``; NULL when there is none.
     Equal to ``max(value) over (partition by keys order by order rows between
     unbounded preceding and 1 preceding)``."""
     keys, order = list(keys), list(order)
@@ -192,8 +193,9 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
         state = (through[-1], bool(is_head[-1]), start)
 
         def back(x):
-            a = pa.array(np.where(np.isinf(x), 0, x), mask=np.isinf(x)).cast(pa.int64())
-            return a.cast(vtype) if pa.types.is_timestamp(vtype) else a.cast(vtype)
+            missing = np.isinf(x)
+            a = pa.array(np.where(missing, 0, x), mask=missing)
+            return a.cast(vtype) if pa.types.is_floating(vtype) else a.cast(pa.int64()).cast(vtype)
 
         start_cols = [pc.if_else(pa.array(is_head), pa.repeat(s, n), pa.nulls(n, s.type)) for s in start]
         return [back(before), back(through)] + start_cols, state

@@ -85,3 +85,10 @@ def test_previous_in_order_without_exchange_reuse(spark):
         spark.conf.set("spark.sql.exchange.reuse", "true")
         _restore(spark)
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_max_before_keeps_fractions(spark):
+    rows = [("a", i, v) for i, v in enumerate([0.5, None, 2.25, 1.75, -3.5])] + [(None, 9, 1.5)]
+    df = spark.createDataFrame(rows, "k string, id long, v double")
+    got = sorted((r.id, r.m) for r in max_before(df, ["k"], ["id"], "v", out="m").collect())
+    assert got == [(0, None), (1, 0.5), (2, 0.5), (3, 2.25), (4, 2.25), (9, None)]
