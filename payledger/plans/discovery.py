@@ -65,13 +65,18 @@ def stage_links(links: DataFrame, stages: DataFrame, required: list[str],
     # A catalogue too large to broadcast: the same matches by an equi-join.
     # A stage matches when it equals a substring of href that ends right
     # before an '&'; such substrings are listed up to the longest stage name.
-    longest = stages.agg(F.max(F.length("stage"))).first()[0] or 0
+    longest = max(stages.agg(F.max(F.length("stage"))).first()[0] or 0, 1)
     href = F.col("href")
-    amps = F.filter(F.sequence(F.lit(2), F.greatest(F.length(href), F.lit(2))),
+    amps = F.filter(F.sequence(F.lit(1), F.greatest(F.length(href), F.lit(1))),
                     lambda i: F.substr(href, i, F.lit(1)) == "&")
-    starts = lambda p: F.sequence(F.greatest(p - longest, F.lit(1)), p - 1)
-    cands = F.array_distinct(F.flatten(F.transform(
-        amps, lambda p: F.transform(starts(p), lambda j: F.substr(href, j, p - j)))))
+
+    def ending_before(p):
+        # Substrings href[j:p) for the start positions j that fit a stage name;
+        # the empty one stands for an empty stage name.
+        starts = F.sequence(F.greatest(p - longest, F.lit(1)), p)
+        return F.transform(starts, lambda j: F.substr(href, j, p - j))
+
+    cands = F.array_distinct(F.flatten(F.transform(amps, ending_before)))
     tagged = links.where(others).withColumn("_cand", F.explode(cands))
     joined = tagged.join(stages.withColumnRenamed("stage", "_cand"), "_cand").withColumnRenamed("_cand", "stage")
     return joined.select(*links.columns, *stages.columns)
