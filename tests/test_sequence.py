@@ -1,6 +1,8 @@
 import datetime
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ def _rows(seed):
     return rows
 
 
-def _narrow(spark):
+def _narrow(spark, ranges=13, batch=7):
     # Many ranges and tiny Arrow batches, so cuts fall inside keys and batches.
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
 
 
 def _restore(spark):
@@ -31,12 +33,13 @@ def _restore(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_previous_in_order_matches_lag(spark):
+@pytest.mark.parametrize("ranges,batch", [(1, 10000), (5, 1), (13, 7), (64, 3)])
+def test_previous_in_order_matches_lag(spark, ranges, batch):
     df = spark.createDataFrame(_rows(1), "k string, at timestamp, id long, v int")
     w = Window.partitionBy("k").orderBy("at", "id")
     want = sorted(df.select("id", F.lag("v").over(w).alias("p"), F.lag("id").over(w).alias("pid"),
                             (F.row_number().over(w) > 1).alias("f")).collect())
-    _narrow(spark)
+    _narrow(spark, ranges, batch)
     try:
         got = previous_in_order(df, ["k"], ["at", "id"], ["v", "id"])
         got = sorted(got.select("id", "prev_v", "prev_id", "prev_found").collect())
@@ -58,11 +61,12 @@ def test_previous_in_order_descending_gives_next_row(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
 
-def test_max_before_matches_running_max(spark):
+@pytest.mark.parametrize("ranges,batch", [(1, 10000), (5, 1), (13, 7), (64, 3)])
+def test_max_before_matches_running_max(spark, ranges, batch):
     df = spark.createDataFrame(_rows(3), "k string, at timestamp, id long, v int")
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = sorted(df.select("id", F.max("at").over(w).alias("m"), F.max("v").over(w).alias("mv")).collect())
-    _narrow(spark)
+    _narrow(spark, ranges, batch)
     try:
         at = max_before(df, ["k"], ["id"], "at", out="m").select("id", "m")
         mv = max_before(df, ["k"], ["id"], "v", out="mv").select("id", "mv")
