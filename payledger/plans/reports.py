@@ -151,10 +151,13 @@ def block_summary_job(spark, root) -> DataFrame:
                       F.count_if(_status_is("processed")).alias("transact_processed"),
                       F.count_if(_status_is("rejected")).alias("transact_rejected"),
                       F.count(F.lit(1)).alias("transact_total")))
-    out = order_counts.join(pay_counts, "block_code", "full")
+    # Null-safe, so a NULL block on both sides is still one row.
+    pay_counts = pay_counts.withColumnRenamed("block_code", "_pay_block")
+    out = order_counts.join(pay_counts, F.col("block_code").eqNullSafe(F.col("_pay_block")), "full")
     counters = ["total_fto"] + [n for n, _ in STAGE_COUNTERS] + [
         "transact_processed", "transact_rejected", "transact_total"]
-    return out.select("block_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counters])
+    block = F.coalesce(F.col("block_code"), F.col("_pay_block")).alias("block_code")
+    return out.select(block, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counters])
 
 
 def _first_per_fetch(rows: DataFrame) -> DataFrame:
