@@ -13,6 +13,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Pages vary from a few KB to hundreds of KB; cap Arrow batches by bytes
+    # as well as rows, so a parse task's Python memory stays bounded.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Streaming state (ids already seen) kept on local disk and checkpointed,
     # not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
