@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions.parse import amount, canonical_url
+from payledger.functions.text import strip
 from payledger.operators import clean, extract, validate
 from payledger.operators.html import parse_pages
 from payledger.operators.pages import DETAIL_MARK, is_branch, is_material, latest_fetch
@@ -115,6 +116,7 @@ def vendor_payment_totals_job(spark, root) -> DataFrame:
     pages, _ = _inputs(spark, root)
     kept = validate.validate_material(raw_material_rows(current_material_pages(pages))).where(
         F.col("reason").isNull())
+    kept = kept.withColumn("vendor_id", strip("vendor_id")).withColumn("vendor_name", strip("vendor_name"))
     return kept.groupBy("vendor_id").agg(
         F.array_sort(F.collect_set("vendor_name")).alias("vendor_names"),
         F.count(F.lit(1)).alias("payments"),

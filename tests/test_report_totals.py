@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from payledger.plans import reports
+from payledger.functions.parse import amount
+from payledger.operators import validate
+from payledger.plans import material, reports
 from payledger.sources.tables import pages as read_pages
 
 
@@ -103,3 +105,18 @@ def test_ifsc_bank_conflicts(spark, data_dir):
     got = sorted(((r.ifsc_code, list(r.bank_codes), r.rows) for r in reports.ifsc_bank_conflicts_job(spark, root).collect()),
                  key=repr)
     assert got == want
+
+
+def test_vendor_payment_totals(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    pages = read_pages(spark, root)
+    kept = validate.validate_material(material.raw_material_rows(material.current_material_pages(pages)))
+    kept = kept.where("reason is null").select("vendor_id", "vendor_name", amount("credit_amt_due").alias("due"))
+    groups = defaultdict(list)
+    for r in kept.collect():
+        groups[_strip(r.vendor_id)].append(r)
+    want = sorted(((k, sorted({_strip(r.vendor_name) for r in v if r.vendor_name is not None}), len(v),
+                    _dec(_sum(r.due for r in v))) for k, v in groups.items()), key=repr)
+    got = sorted(((r.vendor_id, list(r.vendor_names), r.payments, _dec(r.due))
+                  for r in material.vendor_payment_totals_job(spark, root).collect()), key=repr)
+    assert got == want
