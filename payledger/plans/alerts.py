@@ -46,13 +46,21 @@ def distinct_events(events: DataFrame) -> DataFrame:
         F.first(F.struct("raised_at", "code", "params")).alias("e")).select("event_id", "e.*")
 
 
-def render(events: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each event with its subject and body filled in; ok is false for unknown
-    codes or missing placeholder values, with subject and body NULL."""
+def message_catalogue(templates: DataFrame) -> DataFrame:
+    """The templates keyed by code, marked for broadcast when their size allows."""
     from payledger.plans.discovery import bounded_broadcast
 
-    catalogue = bounded_broadcast(templates.select("code", F.col("subject").alias("_s"),
-                                                   F.col("body").alias("_b")), MAX_TEMPLATES)
+    return bounded_broadcast(templates.select("code", F.col("subject").alias("_s"),
+                                              F.col("body").alias("_b")), MAX_TEMPLATES)
+
+
+def render(events: DataFrame, templates: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """Each event with its subject and body filled in; ok is false for unknown
+    codes or missing placeholder values, with subject and body NULL.
+    ``catalogue`` is :func:`message_catalogue` of ``templates`` when the
+    caller has it already (a stream renders many batches with one)."""
+    if catalogue is None:
+        catalogue = message_catalogue(templates)
     params = F.coalesce(F.col("params"), F.create_map().cast("map<string,string>"))
     joined = events.join(catalogue, "code", "left").withColumn("_p", params)
     ok = (F.col("_s").isNotNull() & _covered(F.col("_s"), F.col("_p"))

@@ -23,8 +23,8 @@ OUTPUT_COLUMNS = ("event_id", "code", "subject", "body", "ok")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, templates: DataFrame,
-                  target: str) -> None:
-    rendered = alerts.render(batch, templates).select(*OUTPUT_COLUMNS)
+                  target: str, catalogue: DataFrame | None = None) -> None:
+    rendered = alerts.render(batch, templates, catalogue).select(*OUTPUT_COLUMNS)
     (rendered.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
@@ -36,8 +36,10 @@ def render_stream(spark: SparkSession, events_path: str, templates: DataFrame, t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(events_path).select("event_id", "raised_at", "code", "params")
+    # The catalogue's size is checked once, not in every micro-batch.
+    catalogue = alerts.message_catalogue(templates)
     query = (events.dropDuplicates(["event_id"]).writeStream
-             .foreachBatch(lambda df, bid: process_batch(spark, df, bid, templates, target))
+             .foreachBatch(lambda df, bid: process_batch(spark, df, bid, templates, target, catalogue))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
