@@ -76,7 +76,6 @@ def test_max_before_matches_running_max(spark, ranges, batch):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
 
-
 def test_previous_in_order_without_exchange_reuse(spark):
     df = spark.createDataFrame(_rows(4), "k string, at timestamp, id long, v int")
     w = Window.partitionBy("k").orderBy("at", "id")
