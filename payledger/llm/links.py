@@ -80,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any shape shrink to stars in a logarithmic number of rounds; each round is
     checkpointed, and neither edges nor components reach the driver.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    edges = checkpoint(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
