@@ -23,8 +23,7 @@ def dmy_date(c) -> Column:
     which :func:`dmy_date_error` flags.
     """
     s = strip(c)
-    return F.when(s == "", F.lit(None).cast("date")).otherwise(
-        F.try_to_date(s, "d/M/yyyy"))
+    return F.when(s.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(s, "d/M/yyyy"))
 
 
 def dmy_date_error(c) -> Column:

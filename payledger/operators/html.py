@@ -24,6 +24,7 @@ Numbering follows the document:
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -57,6 +58,7 @@ DOC_TYPE = T.StructType([
 ])
 
 _CELL_END = {"td", "th"}
+UNFINISHED_TAG = re.compile(r"<(?:/?[a-zA-Z][^>]*|/|!-?)?\Z")
 
 
 class _PageParser(HTMLParser):
@@ -75,6 +77,7 @@ class _PageParser(HTMLParser):
         self.stack: list[dict] = [self._context(None)]
         self.pending_cells: list[list] = []  # open cells still lacking text
         self.open_anchors: list[dict] = []
+        self.text: list[str] = []  # pieces of the text node being read
 
     @staticmethod
     def _context(table_idx):
@@ -118,7 +121,15 @@ class _PageParser(HTMLParser):
         ctx["cell"] = {"slot": slot, "row": row}
 
     # -- parser callbacks -----------------------------------------------
+    def handle_data(self, data):
+        """The parser parts a text at a bare ``<``; only a tag or comment ends a text node."""
+        self.text.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         ctx = self.stack[-1]
         if tag == "table":
             idx = len(self.tables)
@@ -145,6 +156,7 @@ class _PageParser(HTMLParser):
                     break
 
     def handle_endtag(self, tag):
+        self._end_text()
         ctx = self.stack[-1]
         if tag == "table":
             if len(self.stack) > 1:
@@ -161,7 +173,9 @@ class _PageParser(HTMLParser):
             if self.open_anchors:
                 self.open_anchors.pop()
 
-    def handle_data(self, data):
+    def _end_text(self):
+        data = "".join(self.text)
+        self.text.clear()
         if not data:
             return
         for slot in self.pending_cells:
@@ -181,7 +195,10 @@ class _PageParser(HTMLParser):
         return any(ctx["table"] == self.want_texts for ctx in self.stack)
 
     def finish(self) -> dict:
+        # A page may be cut off inside a tag, which is no text.
+        self.rawdata = UNFINISHED_TAG.sub("", self.rawdata)
         self.close()
+        self._end_text()
         # Tables still open at the end of a cut-off page end here.
         for ctx in self.stack[1:]:
             table = self.tables[ctx["table"]]

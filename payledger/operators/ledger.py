@@ -42,7 +42,8 @@ MAIN_TABLES = (
 ALT_TABLES = (
     TableSpec("banks_alt", ("ifsc_code",), ("bank_code",)),
     TableSpec("wage_lists_alt", ("wage_list_no",), ("fto_no", "block_name")),
-    TableSpec("transactions_alt", ("transact_ref_no",), MAIN_TABLES[3].values, unique=False),
+    TableSpec("transactions_alt", ("transact_ref_no",), MAIN_TABLES[3].values + (
+        "bank_code", "prmry_acc_holder_name"), unique=False),
 )
 
 

@@ -14,9 +14,6 @@ from payledger.sources.tables import read_table
 PLACEHOLDER = r"\{[^{}]+\}"
 # Text of a template split into placeholders, brace-free runs and lone braces.
 TEMPLATE_TOKEN = r"(\{[^{}]+\}|[^{]+|\{)"
-# The message catalogue is a fixed list of alert codes; it is joined by
-# broadcast after checking it stays within this bound.
-MAX_TEMPLATES = 100_000
 DEFAULT_END = date(2021, 3, 31)
 DEFAULT_DAYS = 30
 
@@ -47,11 +44,8 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def message_catalogue(templates: DataFrame) -> DataFrame:
-    """The templates keyed by code, marked for broadcast when their size allows."""
-    from payledger.plans.discovery import bounded_broadcast
-
-    return bounded_broadcast(templates.select("code", F.col("subject").alias("_s"),
-                                              F.col("body").alias("_b")), MAX_TEMPLATES)
+    """The templates keyed by code; the planner broadcasts them if it measures them as small."""
+    return templates.select("code", F.col("subject").alias("_s"), F.col("body").alias("_b"))
 
 
 def render(events: DataFrame, templates: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:

@@ -15,30 +15,17 @@ from payledger.operators import extract, validate
 from payledger.operators.html import parse_pages
 from payledger.operators.pages import LINK_COLUMNS, distinct_fetches, is_list, is_report, latest_fetch
 from payledger.operators.sequence import previous_in_order
+from payledger.sinks import store
 from payledger.sources.tables import pages as read_pages, read_table
 
 DEFAULT_DISTRICT = "KORANDA"
 INDEX_COLUMNS = ("stage", "fto_no", "state_code", "district_code", "block_code", "transact_date", "url")
-# The stage catalogue is a fixed list of approval stages; joining it by a
-# substring test broadcasts it, and this bound guards that choice.
-MAX_STAGES = 10_000
 
 
 def stages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fto_stages").select("stage", "run_order")
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows;
-    larger, it is returned unmarked and the planner shuffles both sides."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def page_links(pages: DataFrame, kind) -> DataFrame:
     """All anchors of the current fetch of each page of one kind."""
     current = latest_fetch(pages.where(kind(F.col("url"))), LINK_COLUMNS)
@@ -51,18 +38,13 @@ def current_list_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(latest_fetch(pages.where(is_list(F.col("url"))), LINK_COLUMNS), rows=False, links=True)
 
 
-def stage_links(links: DataFrame, stages: DataFrame, required: list[str],
-                max_broadcast: int = MAX_STAGES) -> DataFrame:
+def stage_links(links: DataFrame, stages: DataFrame, required: list[str]) -> DataFrame:
     """Links tagged with every stage they name: href contains each ``required``
     substring and ``stage + '&'`` (case-sensitive substrings, so ``P&`` also
     matches any value ending in P and one link can give several rows)."""
     others = F.lit(True)
     for s in required:
         others = others & F.col("href").contains(F.lit(s))
-    if fits(stages, max_broadcast):
-        cond = F.col("href").contains(F.concat(F.col("stage"), F.lit("&"))) & others
-        return links.join(F.broadcast(stages), cond, "inner")
-    # A catalogue too large to broadcast: the same matches by an equi-join.
     # A stage matches when it equals a substring of href that ends right
     # before an '&'; such substrings are listed up to the longest stage name.
     longest = max(stages.agg(F.max(F.length("stage"))).first()[0] or 0, 1)
@@ -174,9 +156,28 @@ def extract_fto_index_job(spark, root) -> DataFrame:
                         "block_code", "transact_date", "ok")
 
 
+def empty_stages(index: DataFrame, stages: DataFrame) -> DataFrame:
+    """Stages at which no order was found."""
+    return stages.join(index.select("stage").distinct(), "stage", "left_anti").select("stage", "run_order")
+
+
 def stage_discovery_job(spark, root) -> DataFrame:
-    """Stage index: every order listed at each approval stage (kept rows)."""
-    return kept_index(read_pages(spark, root), stages_table(spark, root)).select(*INDEX_COLUMNS)
+    """Stage index: every order listed at each approval stage (kept rows).
+
+    One parse serves all outputs: the kept rows as one CSV dataset per stage,
+    the rejected links with their reason, and the stages without orders.
+    """
+    from payledger.plans.ledger_load import store_root
+
+    catalogue, target = stages_table(spark, root), store_root(spark, root)
+    checked = store.checkpoint(stage_index(read_pages(spark, root), catalogue))
+    kept = checked.where(F.col("reason").isNull())
+    # The catalogue is a fixed list of approval stages; each has its own dataset.
+    names = [r.stage for r in catalogue.select("stage").collect()]
+    write_stage_csv(spark, kept, f"{target}/stage_csv", names, f"{target}/stage_index_staging")
+    store.write_version(checked.where(F.col("reason").isNotNull()).select("stage", "url", "fto_no", "reason"), f"{target}/stage_rejects")
+    store.write_version(empty_stages(kept, catalogue), f"{target}/empty_stages")
+    return kept.select(*INDEX_COLUMNS)
 
 
 def validate_fto_index_job(spark, root) -> DataFrame:
@@ -186,8 +187,7 @@ def validate_fto_index_job(spark, root) -> DataFrame:
 
 def find_empty_stages_job(spark, root) -> DataFrame:
     stages = stages_table(spark, root)
-    kept = kept_index(read_pages(spark, root), stages).select("stage").distinct()
-    return stages.join(kept, "stage", "left_anti").select("stage", "run_order")
+    return empty_stages(kept_index(read_pages(spark, root), stages), stages)
 
 
 def fto_current_stage_job(spark, root) -> DataFrame:

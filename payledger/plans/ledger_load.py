@@ -5,7 +5,7 @@ Order of writes, so that a failure at any point leaves a consistent state:
 1. the cleaned wage rows are written once (a staged version); every later
    table is a projection of that written copy, so pages are parsed once;
 2. the rejects table (missing pages, rejected pages, rejected rows);
-3. ``transactions``: the batch's rows, replacing only that batch id;
+3. ``transactions``: the rows not stored yet, as a new batch;
 4. ``banks``, ``wage_lists``, ``accounts``: a new version holding the old rows
    plus the first new row of each new key;
 5. last, the queue: a new version with types from the overviews and done
@@ -49,8 +49,8 @@ class LoadResult:
     paths: dict
 
 
-def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str, batch_id: str) -> tuple[DataFrame, dict]:
-    """Steps 1 to 4: staged rows, then rejects, the transactions batch and the dimensions.
+def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str) -> tuple[DataFrame, dict]:
+    """Steps 1 to 4: staged rows, then rejects, new transactions and the dimensions.
 
     Once the rows are written, the other tables are independent of each
     other, so their jobs are submitted together and run concurrently; any
@@ -64,7 +64,7 @@ def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str, batch
         return "rejects", store.write_version(load.rejects.select(*wage.REJECT_COLUMNS), f"{target}/rejects")
 
     def transactions():
-        store.write_batch(rows.select(*txn.keys, *txn.values), f"{target}/transactions", batch_id)
+        store.append_new(rows.select(*txn.keys, *txn.values), f"{target}/transactions", ["page_id", "row_idx"])
         return "transactions", f"{target}/transactions"
 
     def dimension(spec):
@@ -78,10 +78,9 @@ def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str, batch
     return rows, paths
 
 
-def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, target: str,
-                     batch_id: str = "full") -> LoadResult:
+def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, target: str) -> LoadResult:
     load = wage.load_pending_wages(queue, pages, materialize=store.checkpoint)
-    rows, paths = write_wage_load(spark, load, target, batch_id)
+    rows, paths = write_wage_load(spark, load, target)
     typed = queue_ops.update_fto_type(queue, load.overview)
     advanced = queue_ops.mark_done(typed, rows)
     paths["queue"] = store.write_version(advanced, f"{target}/queue")
@@ -122,18 +121,19 @@ def insert_if_absent_job(spark, root, cutoff: str = INSERT_CUTOFF) -> DataFrame:
 
 
 def append_transactions(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Append rows batch by batch (one batch per fetch month); replayed batches change nothing.
+    """Append rows batch by batch (one batch per fetch month); a recorded batch never changes.
 
-    Each batch lands in its own ``batch_id`` partition, so writing a batch
-    again replaces exactly that batch; the ids are also recorded in a batch
-    log next to the table.
+    The ids of appended batches are recorded in a log next to the table,
+    after the rows. A batch that failed before that is written anew.
     """
-    batched = rows.withColumn("batch_id", F.date_format(F.col("fetched_at"), "yyyy-MM"))
-    (batched.select("transact_ref_no", "page_id", "row_idx", "batch_id").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    batched = (rows.withColumn("batch_id", F.date_format(F.col("fetched_at"), "yyyy-MM"))
+               .select("transact_ref_no", "page_id", "row_idx", "batch_id"))
+    recorded = store.read_current(spark, f"{table}_batches", T.StructType([T.StructField("batch_id", T.StringType())]))
+    fresh = store.checkpoint(batched.join(recorded, "batch_id", "left_anti").select(*batched.columns))
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table))
-    store.write_version(spark.read.parquet(table).select("batch_id").distinct(), f"{table}_batches")
-    return spark.read.parquet(table)
+    store.write_version(recorded.unionByName(fresh.select("batch_id").distinct()), f"{table}_batches")
+    return spark.read.schema(batched.schema).parquet(table)
 
 
 def append_transactions_job(spark, root) -> DataFrame:
@@ -199,6 +199,13 @@ def raise_alert(spark: SparkSession, target: str, code: str, params: dict, at: d
     spark.createDataFrame([(at, code, params)], ALERT_SCHEMA).write.mode("append").parquet(f"{target}/alerts")
 
 
+def queue_to_run(spark: SparkSession, queue: DataFrame, target: str) -> DataFrame:
+    """The queue that the last run left, with the orders queued since."""
+    last = store.read_current(spark, f"{target}/queue", queue.select(*queue_ops.QUEUE_COLUMNS).schema)
+    added = queue.join(last.select("fto_no"), "fto_no", "left_anti")
+    return last.unionByName(added.select(*last.columns))
+
+
 def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects: DataFrame,
               target: str, run_ts: datetime | None = None, export_days: int = EXPORT_DAYS) -> DataFrame:
     """Load pending wage pages, archive the run log, export recent rows, advance the queue.
@@ -206,19 +213,22 @@ def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects:
     The ledger is written first and the queue last, as a new version, so a
     failed run leaves the previous queue in force and is simply rerun. On
     failure an alert (run failed, with the traceback) is recorded and the
-    error re-raised.
+    error re-raised; a run log that can't be archived raises an alert too.
     """
     run_ts = run_ts or run_time(pages)
     stamp = run_ts.strftime("%Y%m%d_%H%M%S")
     try:
+        queue = queue_to_run(spark, queue, target)
         load = wage.load_pending_wages(queue, pages, materialize=store.checkpoint)
-        rows, paths = write_wage_load(spark, load, target, batch_id=run_ts.strftime("%Y-%m-%d"))
-        publish.publish(run_logs(objects), [f"{target}/archive"], publish.snapshot_name(run_ts))
+        rows, paths = write_wage_load(spark, load, target)
+        copies = publish.publish(run_logs(objects), [f"{target}/archive"], publish.snapshot_name(run_ts))
+        for copy in copies.where(~F.col("ok")).collect():  # one row per target
+            raise_alert(spark, target, RUN_FAILED_CODE, {"traceback": f"run log not archived: {copy['target']}/{copy['name']}"}, run_ts)
         banks = spark.read.parquet(paths["banks"])
         accounts = spark.read.parquet(paths["accounts"])
         export = export_transactions(rows, banks, accounts, run_ts.date(), export_days)
         csv_sink.write_csv(export, f"{target}/exports/transactions_{stamp}")
-        advanced = tracking.queue_after_run(queue, rows, load.overview)
+        advanced = tracking.queue_after_run(queue, rows, tracking.current_overviews(pages))
         return spark.read.parquet(store.write_version(advanced, f"{target}/queue"))
     except Exception:
         raise_alert(spark, target, RUN_FAILED_CODE, {"traceback": traceback.format_exc()}, run_ts)

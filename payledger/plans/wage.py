@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payledger.operators import clean, extract, validate
 from payledger.operators.html import parse_pages
-from payledger.operators.pages import is_status, latest_fetch
+from payledger.operators.pages import distinct_fetches, is_status, latest_fetch
 
 # Where an order's status page lives, and the fixed query parameters.
 STATUS_BASE = "https://mis.portal.example/payorders/fto/fto_status_dtl.aspx?"
@@ -44,6 +44,18 @@ def current_status_pages(pages: DataFrame) -> DataFrame:
     return latest_fetch(pages.where(is_status(F.col("url"))))
 
 
+def winning_fetches(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``url, page_id`` of the latest fetch of each wanted status page, found without reading any html."""
+    return (pages.where(is_status(F.col("url"))).select("url", "page_id", "fetched_at").join(wanted.select("url"), "url", "left_semi")
+            .groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+
+
+def pages_of(pages: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored pages named by ``winners``, each once."""
+    named = pages.where(is_status(F.col("url"))).join(winners.select("page_id"), "page_id", "left_semi")
+    return distinct_fetches(named)
+
+
 def parsed_status(current: DataFrame) -> DataFrame:
     """Parse status pages and attach their overview (and its reject reason)."""
     parsed = parse_pages(current, rows=True, links=False, texts=extract.OVERVIEW_TABLE)
@@ -54,12 +66,6 @@ def raw_wage_rows(with_overview: DataFrame) -> DataFrame:
     return extract.wage_rows(with_overview)
 
 
-def clean_wage_rows(raw: DataFrame) -> DataFrame:
-    """Validate raw wage rows, keeping (rows, rejected rows)."""
-    checked = validate.validate_wage(raw)
-    return checked
-
-
 @dataclass
 class WageLoad:
     rows: DataFrame        # ledger rows (typed, cleaned)
@@ -86,21 +92,20 @@ def wage_payments(with_overview: DataFrame) -> WageLoad:
 def load_pending_wages(queue: DataFrame, pages: DataFrame, materialize=None) -> WageLoad:
     """Wage payments of the pending orders' current status pages.
 
-    The latest-fetch aggregate leaves the pages hash-partitioned by url, so
-    the semi-join with the wanted urls shuffles only the (small) url list.
+    The current fetches are chosen among the wanted urls by their small
+    columns; only the pages chosen are sorted, moved and parsed.
     Wanted urls without a stored page are reported as ``fetch/missing_page``.
     ``materialize`` (for example a checkpoint) is applied to the parsed
     pages when rows, rejects and overviews are all going to be written, so
     the pages are parsed once.
     """
     wanted = detail_urls(queue).select("url")
-    current = current_status_pages(pages)
-    matched = current.join(wanted, "url", "left_semi")
-    parsed = parsed_status(matched)
+    winners = winning_fetches(pages, wanted)
+    parsed = parsed_status(pages_of(pages, winners))
     if materialize is not None:
         parsed = materialize(parsed)
     load = wage_payments(parsed)
-    missing = wanted.join(current.select("url"), "url", "left_anti").select(
+    missing = wanted.join(winners, "url", "left_anti").select(
         F.lit("fetch").alias("step"), F.lit("missing_page").alias("reason"), "url",
         F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("row_idx"))
     return WageLoad(load.rows, missing.unionByName(load.rejects), load.overview)

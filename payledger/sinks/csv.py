@@ -61,7 +61,7 @@ def write_partitioned_versions(df: DataFrame, path: str, key: str, values, stagi
 
     spark = df.sparkSession
     df.write.mode("overwrite").partitionBy(key).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)  # without rows there is no file to take it from
     for value in values:
         part = staged.where(F.col(key) == value).select(*df.columns)
         store.write_version(part, f"{path}/{key}={value}", fmt="csv", **WRITE_OPTIONS)

@@ -13,6 +13,8 @@ replaces only that batch's partition, so replaying a batch changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,10 +91,20 @@ def write_batch(df: DataFrame, table: str, batch_id: str) -> None:
      .partitionBy("batch_id").parquet(table))
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All batches written so far, without their ids; no rows if there is none or all were empty."""
     if not exists(spark, table):
-        return None
-    return spark.read.parquet(table)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
+def append_new(rows: DataFrame, table: str, keys: list[str]) -> None:
+    """Append the rows whose keys aren't stored yet, as a batch of its own.
+
+    Loading the same rows again, or again after a failure, adds nothing twice.
+    """
+    stored = read_batches(rows.sparkSession, table, rows.schema).select(*keys).distinct()
+    write_batch(rows.join(stored, keys, "left_anti").select(*rows.columns), table, uuid.uuid4().hex)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def parse_run_logs(objects: DataFrame) -> DataFrame:
 
     Fields are joined by ', ' without quoting and exc_info may contain that
     separator, so the first two fields are taken from the left, the last
-    five from the right, and exc_info is what lies between.
+    five from the right, and exc_info is what lies between. A line with
+    fewer than eight fields keeps its first two; the others are NULL.
     """
     logs = objects.where(F.col("object_key").startswith(LOG_PREFIX)
                          & F.col("object_key").endswith(DEFAULT_SUFFIX) & F.col("content").isNotNull())
@@ -58,9 +59,9 @@ def parse_run_logs(objects: DataFrame) -> DataFrame:
     n = F.size("f")
 
     def right(k):
-        return F.try_element_at(F.col("f"), n - (k - 1) if k > 1 else n)
+        return F.when(n >= 8, F.try_element_at(F.col("f"), F.lit(-k)))
 
-    middle = F.array_join(F.slice(F.col("f"), F.lit(3), n - 7), LOG_SEPARATOR)
+    middle = F.array_join(F.slice(F.col("f"), F.lit(3), F.greatest(n - 7, F.lit(0))), LOG_SEPARATOR)
     out = lines.select(
         "object_key", (F.col("i") + 1).cast("int").alias("line_no"),
         F.try_element_at(F.col("f"), F.lit(1)).alias("name"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 def _json_array(content: Column) -> Column:
     """The elements of a JSON array as variants; NULL when not an array or not JSON."""
-    return F.try_variant_get(F.try_parse_json(content), "$", "array<variant>")
+    # Element by element: one variant for a whole file has a size limit.
+    return F.when(content.rlike(r"^\s*\["), F.from_json(content, "array<variant>"))
 
 
 def scan_url_json(seeds: DataFrame) -> DataFrame:
@@ -31,22 +32,20 @@ def scan_url_json(seeds: DataFrame) -> DataFrame:
 
 def unparsable_json(seeds: DataFrame) -> DataFrame:
     """JSON seed files whose content is not a JSON array, with a reason."""
-    parsed = F.try_parse_json(F.col("content"))
-    return (seeds.where(F.col("format") == "json")
-            .select("file_id", "file_name",
-                    F.when(parsed.isNull(), "invalid_json")
-                    .when(_json_array(F.col("content")).isNull(), "not_an_array").alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    content = F.col("content")
+    other = ~content.rlike(r"^\s*\[") & F.try_parse_json(content).isNotNull()
+    return (seeds.where(F.col("format") == "json").where(_json_array(content).isNull())
+            .select("file_id", "file_name", F.when(other, "not_an_array").otherwise("invalid_json").alias("reason")))
 
 
 # One CSV field: a double-quoted value (quotes doubled inside) or plain text
-# up to the next comma; each field follows the line start or a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# up to the next comma; each field follows a comma.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into fields, unquoting double-quoted ones."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, 2, 1 << 30).substr(F.lit(1), F.length(f) - 2), F.lit('""'), F.lit('"')),
@@ -59,13 +58,11 @@ def scan_url_csv(seeds: DataFrame, column: str = "url") -> DataFrame:
     The first line is the header. line_no is the 1-based number among all
     lines; a file without a ``url`` header gives no rows.
     """
-    lines = (seeds.where(F.col("format") == "csv")
-             .select("file_id", F.posexplode(F.split(F.col("content"), r"\r?\n")).alias("i", "line")))
-    header = lines.where(F.col("i") == 0).select(
-        "file_id", F.array_position(csv_fields(F.col("line")), column).alias("at"))
-    body = lines.where((F.col("i") > 0) & (F.col("line") != ""))
-    out = body.join(header.where(F.col("at") > 0), "file_id")
-    return out.select("file_id", (F.col("i") + 1).cast("int").alias("line_no"),
+    header = F.regexp_extract("content", r"^([^\r\n]*)", 1)
+    files = (seeds.where(F.col("format") == "csv")
+             .withColumn("at", F.array_position(csv_fields(header), column)).where(F.col("at") > 0))
+    lines = files.select("file_id", "at", F.posexplode(F.split(F.col("content"), r"\r?\n")).alias("i", "line"))
+    return lines.where((F.col("i") > 0) & (F.col("line") != "")).select("file_id", (F.col("i") + 1).cast("int").alias("line_no"),
                       F.try_element_at(csv_fields(F.col("line")), F.col("at").cast("int")).alias("url"))
 
 

@@ -1,24 +1,21 @@
 """Incremental wage load: stored pages streamed into the main ledger.
 
 Each micro-batch (``foreachBatch``) parses only the status pages that
-arrived in it and records, per batch id:
+arrived in it, once, and records in a ``batch_id`` partition each:
 
 * ``fetches``: (url, page_id, fetched_at) of every status-page fetch of a
   wanted order, whether or not it yields rows;
-* ``rows``: the cleaned ledger rows of those fetches.
+* ``rows``: the cleaned ledger rows of those fetches;
+* ``overviews``: the order type that each of those pages states;
+* ``done``: the orders with loaded rows, written after the ledger rows.
 
-Both are written into a ``batch_id`` partition with dynamic overwrite, so
-a replayed batch rewrites exactly what it wrote before. The ledger is then
-the rows of the current fetch of each url (latest fetched_at, ties to the
+A replayed batch rewrites exactly what it wrote before. The ledger is the
+rows of the current fetch of each url (latest fetched_at, ties to the
 larger page_id) over everything recorded, which is why a late row with an
-older fetched_at never replaces a newer fetch.
-
-After the ledger rows, the batch records the order numbers it loaded
-(``done``, again one ``batch_id`` partition). The queue's state is the
-input queue with every recorded order marked done: done only ever turns
-on, so a batch needs only its own rows and never rewrites the whole queue.
-The stream's checkpoint makes a restart resume after the last committed
-batch.
+older fetched_at never replaces a newer fetch. When a run has taken in all
+pages available, transactions, banks, wage lists and accounts are written as
+new versions, and after them the queue. The stream's checkpoint makes a
+restart resume after the last committed batch.
 """
 
 from __future__ import annotations
@@ -26,48 +23,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.operators import queue as queue_ops
+from payledger.operators import ledger, queue as queue_ops
 from payledger.operators.pages import is_status
 from payledger.plans import wage
 from payledger.sinks import store
 
+PAGE_SCHEMA = "page_id long, url string, html string, fetched_at timestamp, server string"
+
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def current_ledger(spark: SparkSession, target: str) -> DataFrame | None:
+def _recorded(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One of the recorded tables; batches may all have been empty, so the schema doesn't come from files."""
+    return store.read_batches(spark, f"{target}/{name}", _schemas(spark)[name])
+
+
+def _schemas(spark: SparkSession) -> dict:
+    empty = wage.wage_payments(wage.parsed_status(spark.createDataFrame([], PAGE_SCHEMA)))
+    return {"fetches": spark.createDataFrame([], "url string, page_id long, fetched_at timestamp").schema,
+            "rows": empty.rows.schema, "overviews": empty.overview.schema,
+            "done": spark.createDataFrame([], "fto_no string").schema}
+
+
+def current_ledger(spark: SparkSession, target: str) -> DataFrame:
     """Ledger rows of the current fetch of every url recorded so far."""
-    if not store.exists(spark, f"{target}/fetches"):
-        return None
-    fetches = spark.read.parquet(f"{target}/fetches")
-    winners = fetches.groupBy("url").agg(
+    winners = _recorded(spark, target, "fetches").groupBy("url").agg(
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    if not store.exists(spark, f"{target}/rows"):
-        return None
-    rows = spark.read.parquet(f"{target}/rows").drop("batch_id")
-    first = rows.dropDuplicates(["page_id", "row_idx"])
+    first = _recorded(spark, target, "rows").dropDuplicates(["page_id", "row_idx"])
     return first.join(winners, ["url", "page_id"], "left_semi")
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wanted: DataFrame,
-                  queue: DataFrame, target: str) -> None:
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wanted: DataFrame, target: str) -> None:
     status = batch.where(is_status(F.col("url"))).join(wanted, "url", "left_semi")
     status = status.dropDuplicates(["page_id"]).select("page_id", "url", "html", "fetched_at", "server")
-    _write_partition(status.select("url", "page_id", "fetched_at"), f"{target}/fetches", batch_id)
-    load = wage.wage_payments(wage.parsed_status(status))
+    parsed = store.checkpoint(wage.parsed_status(status))
+    load = wage.wage_payments(parsed)
+    _write_partition(parsed.select("url", "page_id", "fetched_at"), f"{target}/fetches", batch_id)
+    _write_partition(load.overview, f"{target}/overviews", batch_id)
     _write_partition(load.rows, f"{target}/rows", batch_id)
-    # Advance the queue from this batch alone, after its ledger rows are written.
-    written = spark.read.parquet(f"{target}/rows").where(F.col("batch_id") == batch_id)
-    _write_partition(written.select("fto_no").distinct(), f"{target}/done", batch_id)
+    # The queue advances from this batch alone, after its ledger rows are written.
+    _write_partition(load.rows.select("fto_no").distinct(), f"{target}/done", batch_id)
 
 
 def current_queue(spark: SparkSession, queue: DataFrame, target: str) -> DataFrame:
-    """The queue as advanced by every batch recorded so far."""
-    if not store.exists(spark, f"{target}/done"):
-        return queue_ops.mark_done(queue, spark.createDataFrame([], "fto_no string"))
-    return queue_ops.mark_done(queue, spark.read.parquet(f"{target}/done").select("fto_no"))
+    """The queue with the types and loaded orders of every batch recorded so far."""
+    typed = queue_ops.update_fto_type(queue, _recorded(spark, target, "overviews"))
+    return queue_ops.mark_done(typed, _recorded(spark, target, "done"))
+
+
+def write_ledger(spark: SparkSession, queue: DataFrame, target: str) -> None:
+    """New versions of the four ledger tables, then of the queue."""
+    rows = current_ledger(spark, target)
+    store.run_together([
+        lambda s=s: (s.name, store.write_version(ledger.dimension(rows, s, drop_null_keys=True), f"{target}/{s.name}"))
+        for s in ledger.MAIN_TABLES])
+    store.write_version(current_queue(spark, queue, target), f"{target}/queue")
 
 
 def ingest_pages(spark: SparkSession, pages_path: str, queue: DataFrame, target: str,
@@ -80,21 +93,13 @@ def ingest_pages(spark: SparkSession, pages_path: str, queue: DataFrame, target:
     stream = reader.parquet(pages_path)
     wanted = wage.detail_urls(queue).select("url")
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: process_batch(spark, df, bid, wanted, queue, target))
+             .foreachBatch(lambda df, bid: process_batch(spark, df, bid, wanted, target))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    ledger = current_ledger(spark, target)
-    if ledger is None:
-        return spark.createDataFrame([], wage.ledger_columns(load_schema_probe(spark, queue)).schema)
-    return wage.ledger_columns(ledger)
-
-
-def load_schema_probe(spark: SparkSession, queue: DataFrame) -> DataFrame:
-    """An empty frame with the ledger row schema."""
-    empty = spark.createDataFrame([], "page_id long, url string, html string, fetched_at timestamp, server string")
-    return wage.wage_payments(wage.parsed_status(empty)).rows
+    write_ledger(spark, queue, target)
+    return wage.ledger_columns(current_ledger(spark, target))
 
 
 def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
