@@ -42,7 +42,7 @@ class TemplateIndex:
     """Windows of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[str, str]]):
-        self.codes: dict[str, int] = {}
+        self.codes = {word: FIRST_WORD + i for i, word in enumerate(sorted(UNITS))}
         for _, text in items:
             for word in TOKEN.findall(text.lower()):
                 self.codes.setdefault(word, FIRST_WORD + len(self.codes))

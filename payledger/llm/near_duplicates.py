@@ -155,6 +155,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = THRESHOLD) ->
     ``threshold``, copies included. ``class_id`` is the smallest id reachable
     over such links, the document's own if it has none, as for null texts and
     texts without words. ``kept`` marks the one document of each class to keep.
+    Rows that repeat an id count as one document.
     """
     found = checkpoint(classes(documents))
     first = found.filter("doc_id = copy_of").dropDuplicates(["doc_id"])
@@ -167,7 +168,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = THRESHOLD) ->
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         if rows.num_rows < 2:
             return None
-        rows = rows.sort_by("doc_id")
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.take(np.unique(rows.column("doc_id").to_numpy(), return_index=True)[1])
         ids, copies, block = (rows.column(c).to_numpy() for c in ("doc_id", "copies", "block"))
         sets = [shingles(t.as_py() or b"") for t in rows.column("text").cast(pa.binary())]
         low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
