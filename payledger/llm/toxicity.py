@@ -30,10 +30,16 @@ NEIGHBOURS = 15
 RESULT = "struct<score:double,neighbours:array<struct<doc_id:bigint,similarity:double,toxic_share:double>>>"
 #: Chi-square with one degree of freedom at about one in 100,000.
 LEAST_CHI2 = 19.5
+#: So many times as common among toxic examples; words of a topic or language differ less.
+LEAST_LIFT = 4
 
 
 def separating_words(examples: DataFrame, most_words: int) -> list[str]:
-    """The words whose presence depends most on the label, at most ``most_words``."""
+    """The words most telling of toxic examples, at most ``most_words``.
+
+    Their presence has to depend on the label beyond chance, and strongly: in
+    a large sample nearly every word differs a little.
+    """
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([list(set(WORD.findall(t.lower()))) for t in texts.to_pylist()], pa.list_(pa.string()))
@@ -46,7 +52,7 @@ def separating_words(examples: DataFrame, most_words: int) -> list[str]:
     chi2 = n * F.pow(a * (n0 - b) - b * (n1 - a), 2) / (seen * (n - seen) * F.lit(float(n1)) * n0)
     counted = (examples.select("label", F.explode(distinct_words("text")).alias("word")).groupBy("word")
                .agg(F.sum("label").cast("double").alias("a"), F.sum(1 - F.col("label")).cast("double").alias("b"))
-               .filter((seen >= 3) & (seen < n)).select("word", chi2.alias("chi2")).filter(F.col("chi2") >= LEAST_CHI2))
+               .filter((seen >= 3) & (seen < n) & (a * n0 >= LEAST_LIFT * b * n1)).select("word", chi2.alias("chi2")).filter(F.col("chi2") >= LEAST_CHI2))
     return [r["word"] for r in counted.orderBy(F.desc("chi2"), "word").limit(most_words).collect()]
 
 
