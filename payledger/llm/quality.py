@@ -174,7 +174,7 @@ def quality_of(spark: SparkSession, model: QualityModel, text: str = "text"):
     @F.arrow_udf("struct<score:double,bad_share:double>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [shared.value.score(part) for part in portions(utf8(texts))]
+            parts = [shared.value.score(part) for part in portions(texts)]
             score, share = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in (0, 1))
             yield pa.StructArray.from_arrays([pa.array(score, pa.float64()), pa.array(share, pa.float64())], ["score", "bad_share"])
 

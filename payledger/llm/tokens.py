@@ -12,11 +12,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from payledger.llm.batches import portions, utf8
+from payledger.llm.batches import portions
 
 END_ID = 2
 #: Distinct words kept at a time; all are encoded again after that.
 MOST_WORDS = 500_000
+#: Text split into words at a time.
+STEP_BYTES = 1 << 20
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -43,14 +45,12 @@ class WordEncoder:
         spell = ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelling = str.maketrans({c: spell.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text, each with the end id after it."""
         # Lower case in ASCII makes fewer distinct words. The tokenizer's special tokens keep their case.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         self.known = self.known if len(self.known) < MOST_WORDS else {}
-        self.parts = self.parts if len(self.parts) < MOST_WORDS else {}
         known = self.known
         for words in split:
             for word in set(words).difference(known):
@@ -63,11 +63,16 @@ class WordEncoder:
         if not plain:
             return pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         letters, symbols = plain.groups()
-        if letters not in self.parts:
-            self.parts[letters] = pack_ids([t.id for t in self.tokenizer.model.tokenize(letters.translate(self.spelling))])
-        if symbols and symbols not in self.parts:
-            self.parts[symbols] = pack_ids(self.tokenizer.encode(symbols, add_special_tokens=False).ids)
-        return self.parts[letters] + self.parts[symbols] if symbols else self.parts[letters]
+        if symbols:
+            return self.part(letters) + self.part(symbols)
+        return pack_ids([t.id for t in self.tokenizer.model.tokenize(letters.translate(self.spelling))])
+
+    def part(self, text: str) -> bytes:
+        """Ids of a part of a word, kept as those of a word of its own."""
+        key = text.encode()
+        if key not in self.known:
+            self.known[key] = self.encode_word(text)
+        return self.known[key]
 
 
 def encoded_documents(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[list, list[bytes]]]:
@@ -75,7 +80,7 @@ def encoded_documents(batches: Iterator[pa.RecordBatch], definition: str) -> Ite
     encoder = WordEncoder(definition)
     for batch in batches:
         ids, at = batch.column("doc_id").to_pylist(), 0
-        for part in portions(utf8(batch.column("text"))):
+        for part in portions(batch.column("text"), STEP_BYTES):
             yield ids[at:at + len(part)], encoder.encode(part)
             at += len(part)
 
