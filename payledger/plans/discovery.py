@@ -211,7 +211,7 @@ def report_vs_list_counts_job(spark, root) -> DataFrame:
     lists = current_list_pages(pages).withColumnRenamed("url", "list_url")
     listed = (order_links(lists, carry=("list_url",))
               .groupBy(F.col("list_url").alias("href")).agg(F.count_distinct("fto_no").alias("listed")))
-    present = lists.select(F.col("list_url").alias("href"), F.lit(True).alias("_present"))
+    present = pages.where(is_list(F.col("url"))).select(F.col("url").alias("href"), F.lit(True).alias("_present")).distinct()
     out = links.join(present, "href", "left").join(listed, "href", "left")
     stated = extract_int(F.col("text"))
     listed_col = F.when(F.col("_present"), F.coalesce("listed", F.lit(0))).cast("long")

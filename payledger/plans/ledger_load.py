@@ -100,7 +100,8 @@ def wage_ledger_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _pending_rows(spark, root) -> DataFrame:
-    return wage.load_pending_wages(read_queue(spark, root), read_pages(spark, root)).rows
+    """Rows of the wage load, checkpointed: several tables are made from one parse."""
+    return store.checkpoint(wage.load_pending_wages(read_queue(spark, root), read_pages(spark, root)).rows)
 
 
 def split_ledger_job(spark, root) -> DataFrame:

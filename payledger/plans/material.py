@@ -16,7 +16,7 @@ from payledger.operators.html import parse_pages
 from payledger.operators.pages import DETAIL_MARK, is_branch, is_material, latest_fetch
 from payledger.plans import wage
 from payledger.session import work_dir
-from payledger.sinks import csv as csv_sink
+from payledger.sinks import csv as csv_sink, store
 from payledger.sources import seeds as seed_src
 from payledger.sources.tables import pages as read_pages, read_table
 
@@ -42,8 +42,7 @@ def material_load(pages: DataFrame, seeds: DataFrame, materialize=None):
     named = seed_src.scan_url_csv(seeds).where(F.col("url").isNotNull())
     wanted = named.select(canonical_url("url").alias("page_key")).distinct()
     keyed = pages.where(is_material(F.col("url"))).withColumn("page_key", canonical_url("url"))
-    current = latest_fetch(keyed, key="page_key")
-    found = current.join(wanted, "page_key", "left_semi").drop("page_key")
+    found = latest_fetch(keyed.join(wanted, "page_key", "left_semi"), key="page_key").drop("page_key")
     checked = validate.validate_material(raw_material_rows(found))
     if materialize is not None:
         checked = materialize(checked)
@@ -52,7 +51,7 @@ def material_load(pages: DataFrame, seeds: DataFrame, materialize=None):
         F.lit("validate").alias("step"), "reason", "url", "page_id",
         F.col("row_idx").cast("int").alias("row_idx"))
     missing = (named.select("url").distinct().withColumn("page_key", canonical_url("url"))
-               .join(current.select("page_key"), "page_key", "left_anti")).select(
+               .join(keyed.select("page_key"), "page_key", "left_anti")).select(
         F.lit("fetch").alias("step"), F.lit("missing_page").alias("reason"), "url",
         F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("row_idx"))
     return rows.select(*MATERIAL_LOAD_COLUMNS, "fetched_at"), missing.unionByName(rejects)
@@ -76,8 +75,6 @@ def material_rows_job(spark, root) -> DataFrame:
 
 def material_payments_load(spark, root) -> DataFrame:
     """Load material rows, overwrite the material CSV and the rejects; return the rows."""
-    from payledger.sinks import store
-
     pages, seeds = _inputs(spark, root)
     rows, rejects = material_load(pages, seeds, materialize=store.checkpoint)
     target = _target(spark, root)
@@ -130,8 +127,8 @@ def amount_reconciliation_job(spark, root) -> DataFrame:
     """
     pages, _ = _inputs(spark, root)
     current = latest_fetch(pages.where(F.col("url").contains(DETAIL_MARK)))
-    parsed = parse_pages(current.where(is_branch(F.col("url")) | is_material(F.col("url"))),
-                         rows=True, links=False)
+    parsed = store.checkpoint(parse_pages(current.where(is_branch(F.col("url")) | is_material(F.col("url"))),
+                                          rows=True, links=False))
     cols = ["page_id", "row_idx", "fto_no", "ifsc_code", "credit_amt_due", "reason"]
     branch = validate.validate_branch(extract.branch_rows(parsed.where(is_branch(F.col("url"))))).select(*cols)
     material = validate.validate_material(

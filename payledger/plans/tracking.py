@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from payledger.operators import queue as queue_ops
 from payledger.plans import discovery, wage
+from payledger.sinks import store
 from payledger.sources.tables import pages as read_pages, queue as read_queue
 
 
 def current_overviews(pages: DataFrame) -> DataFrame:
     """Parsed overviews (page_id, url, fetched_at, fto_no, fto_type) of current status pages."""
-    parsed = wage.parsed_status(wage.current_status_pages(pages))
-    return parsed.where(F.col("overview_reason").isNull()).select(
-        "page_id", "url", "fetched_at", F.col("ov_fto_no").alias("fto_no"),
-        F.col("ov_fto_type").alias("fto_type"))
+    return wage.wage_payments(wage.parsed_status(wage.current_status_pages(pages))).overview
 
 
 def update_fto_type_job(spark, root) -> DataFrame:
@@ -25,10 +23,16 @@ def update_fto_type_job(spark, root) -> DataFrame:
 
 
 def mark_done_job(spark, root) -> DataFrame:
-    """Queue rows advanced after a wage load: loaded or Material orders are done."""
+    """Queue rows advanced after a wage load: loaded or Material orders are done.
+
+    Types come from all current status pages and payments from the pending
+    orders' pages among them, so one parse serves both.
+    """
     pages, queue = read_pages(spark, root), read_queue(spark, root)
-    typed = queue_ops.update_fto_type(queue, current_overviews(pages))
-    return queue_ops.mark_done(typed, wage.load_pending_wages(queue, pages).rows)
+    parsed = store.checkpoint(wage.parsed_status(wage.current_status_pages(pages)))
+    typed = queue_ops.update_fto_type(queue, wage.wage_payments(parsed).overview)
+    pending = parsed.join(wage.detail_urls(queue).select("url"), "url", "left_semi")
+    return queue_ops.mark_done(typed, wage.wage_payments(pending).rows)
 
 
 def enqueue_new_ftos_job(spark, root) -> DataFrame:

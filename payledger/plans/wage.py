@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payledger.operators import clean, extract, validate
 from payledger.operators.html import parse_pages
 from payledger.operators.pages import distinct_fetches, is_status, latest_fetch
+from payledger.sinks import store
 
 # Where an order's status page lives, and the fixed query parameters.
 STATUS_BASE = "https://mis.portal.example/payorders/fto/fto_status_dtl.aspx?"
@@ -231,7 +232,7 @@ def resolve_pages_job(spark, root) -> DataFrame:
 def collect_rejects_job(spark, root) -> DataFrame:
     """Every missing page, unparsable page and rejected row of the wage load."""
     pages, queue = _tables(spark, root)
-    return load_pending_wages(queue, pages).rejects.select(*REJECT_COLUMNS)
+    return load_pending_wages(queue, pages, materialize=store.checkpoint).rejects.select(*REJECT_COLUMNS)
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
@@ -242,7 +243,7 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 def reject_summary_job(spark, root) -> DataFrame:
     """Wage-load rejects counted per step and reason."""
     pages, queue = _tables(spark, root)
-    return reject_summary(load_pending_wages(queue, pages).rejects)
+    return reject_summary(load_pending_wages(queue, pages, materialize=store.checkpoint).rejects)
 
 
 def pending_wage_rows(spark, root) -> DataFrame:
