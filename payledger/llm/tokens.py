@@ -42,6 +42,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         spell = ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelling = str.maketrans({c: spell.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
         self.known: dict[bytes, bytes] = {}
@@ -63,15 +64,15 @@ class WordEncoder:
         if not plain:
             return pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         letters, symbols = plain.groups()
-        if symbols:
-            return self.part(letters) + self.part(symbols)
-        return pack_ids([t.id for t in self.tokenizer.model.tokenize(letters.translate(self.spelling))])
+        spelled = letters if letters.isascii() else letters.translate(self.spelling)
+        ids = pack_ids([t.id for t in self.model.tokenize(spelled)])
+        return ids + self.encode_symbols(symbols) if symbols else ids
 
-    def part(self, text: str) -> bytes:
-        """Ids of a part of a word, kept as those of a word of its own."""
-        key = text.encode()
+    def encode_symbols(self, symbols: str) -> bytes:
+        """Ids of the symbols after a word, kept as those of a word of its own."""
+        key = symbols.encode()
         if key not in self.known:
-            self.known[key] = self.encode_word(text)
+            self.known[key] = pack_ids([t.id for t in self.model.tokenize(symbols)])
         return self.known[key]
 
 
