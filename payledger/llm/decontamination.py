@@ -3,9 +3,10 @@
 Texts become sequences of words in which numbers, units after them and names
 (capitalised words inside a sentence) are typed placeholders. Windows of the
 benchmark's words form a hash table, and every window of every document is
-looked up in it, once word by word and once as a template. A template match
-counts only if each value of the question stands for one and the same value
-in the document, so unrelated text of the same shape is no match.
+looked up in it, once word by word and once as a template. Template matches
+count only if the passage they cover holds enough plain words, and if each
+value of the question stands for one and the same value in the document, so
+unrelated text of the same shape is no match.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class TemplateIndex:
                 self.codes.setdefault(word, FIRST_WORD + len(self.codes))
         self.units = np.array([False] * FIRST_WORD + [w in UNITS for w in self.codes])
         self.names, self.windows, self.words = [name for name, _ in items], [], []
+        self.bare: dict[int, list[tuple[int, bytes]]] = {}  # of each item: places and codes of windows without plain words
         tables = defaultdict(list)
         for item, (_, text) in enumerate(items):
             words, literal, template = self.read(text)
@@ -58,6 +60,9 @@ class TemplateIndex:
                 for is_template, codes in ((False, literal), (True, template)):
                     places, keys = self.keys(codes, length, is_template)
                     tables[length, is_template] += [(k, item, p) for k, p in zip(keys.tolist(), places.tolist())]
+                bare = np.flatnonzero(self.spans(template >= FIRST_WORD, length) == 0).tolist()
+                if bare:
+                    self.bare[item] = [(p, template[p:p + length].tobytes()) for p in bare]
         self.tables = {}
         for kind, rows in tables.items():
             rows.sort()
@@ -84,15 +89,18 @@ class TemplateIndex:
         return [lower[i] for i in kept.tolist()] if len(kept) < len(lower) else lower, literal[kept], template[kept]
 
     @staticmethod
-    def keys(codes: np.ndarray, length: int, is_template: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of the windows that can match."""
+    def spans(flags: np.ndarray, length: int) -> np.ndarray:
+        """How many flags are set in each window."""
+        return np.convolve(flags.astype(np.int64), np.ones(length, np.int64), "valid")
+
+    def keys(self, codes: np.ndarray, length: int, is_template: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the windows to look up; those without plain words are compared where others match."""
         if len(codes) < length:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        spans = lambda flags: np.convolve(flags.astype(np.int64), np.ones(length, np.int64), "valid")
-        usable = spans(codes == 0) == 0
+        usable = self.spans(codes == 0, length) == 0
         if is_template:
-            words = spans(codes >= FIRST_WORD)
-            usable &= (words < length) & (words * WINDOW >= SHORTEST * length)
+            words = self.spans(codes >= FIRST_WORD, length)
+            usable &= (words < length) & (words > 0)
         places = np.flatnonzero(usable)
         parts = codes[places[:, None] + np.arange(length)].astype(np.uint64)
         return places, (parts * POWERS[:length]).sum(1, dtype=np.uint64)
@@ -111,14 +119,25 @@ class TemplateIndex:
                 for j in range(low[i], high[i]):
                     lines[int(items[j]), int(at[i] - places[j])].append(int(places[j]))
             for (item, distance), starts in lines.items():
-                if not is_template:
+                if is_template:
+                    starts = self.fitting(item, distance, starts, length, words, template)
+                else:
                     copied[item].update(starts)
-                elif not self.consistent(item, distance, starts, length, words, template):
-                    continue
                 covered[item].update(starts)
         return [{"item_id": self.names[i], "coverage": len(p) / self.windows[i], "same_words": copied[i] == p}
                 for i, p in sorted(covered.items()) if len(p) >= LEAST_COVERAGE * self.windows[i]]
 
+    def fitting(self, item: int, distance: int, starts: list[int], length: int, words: list[str], template: np.ndarray) -> list[int]:
+        """The template windows of one copy that count: all, else those rich in plain words, else none."""
+        starts = starts + [p for p, codes in self.bare.get(item, ())
+                           if p + distance >= 0 and template[p + distance:p + distance + length].tobytes() == codes]
+        enough = lambda places: sum(template[p + distance] >= FIRST_WORD for p in places) * WINDOW >= SHORTEST * length
+        rich = [s for s in starts if enough(range(s, s + length))]
+        for windows in (starts, rich):
+            if enough({s + k for s in windows for k in range(length)}) and self.consistent(item, distance, windows, length, words, template):
+                return windows
+        return []
+
     def consistent(self, item: int, distance: int, starts: list[int], length: int, words: list[str], template: np.ndarray) -> bool:
         """Whether each placeholder's value in the item always meets the same value in the text."""
         meets: dict[tuple[int, str], str] = {}

@@ -32,6 +32,18 @@ def test_one_value_can_not_stand_for_two():
     assert not index.search("we gave Igor ten red apples and then Olga gave them back to us all")
 
 
+def test_questions_dense_in_numbers():
+    index = decontamination.TemplateIndex([
+        ("box", "A box is 12 cm by 8 cm by 5 cm. What is its volume in cm?"),
+        ("mean", "What is the mean of these values: 3 5 8 13 21 34 55 89 144 233 377 610?"),
+    ])
+    found = lambda text: [(f["item_id"], f["coverage"]) for f in index.search(text)]
+    assert found("A box is 30 cm by 7 cm by 9 cm. What is its volume in cm?") == [("box", 1.0)]
+    assert found("Next. What is the mean of these values: 1 2 4 7 9 10 11 15 16 18 19 20?") == [("mean", 1.0)]
+    # Numbers and units alone, or with few words between them, are no question.
+    assert not found("Sizes: 30 cm by 7 cm by 9 cm, 20 cm by 6 cm by 4 cm, 1 2 4 7 9 10 11 15 16 18 19 20 21 22 23")
+
+
 def test_patience_alignment():
     a, b = "the cat sat on the mat today".split(), "the big cat sat down on a mat today ok".split()
     pairs = licences.patience(a, b)
