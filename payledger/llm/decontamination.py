@@ -1,7 +1,8 @@
 """Benchmark questions in training documents, also with other numbers, names or units.
 
 Texts become sequences of words in which numbers, units after them and names
-(capitalised words inside a sentence) are typed placeholders. Windows of the
+(capitalised words) are typed placeholders. The first word of a sentence may be
+a name or not, so it is looked up as both. Windows of the
 benchmark's words form a hash table, and every window of every document is
 looked up in it, once word by word and once as a template. Template matches
 count only if the passage they cover holds enough plain words, and if each
@@ -28,7 +29,6 @@ SHORTEST = 5
 LEAST_COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|\w+|[%$€£°]|[.!?\n]")
-MARKS = np.array([ord(c) for c in ".!?\n"])
 #: Units of measure and money that may follow or precede a number.
 UNITS = frozenset("""% $ € £ ° mm cm m km g kg t mg l ml s min h kb mb gb inch inches foot feet yard yards mile miles
 ounce ounces pound pounds gram grams kilogram kilograms ton tons liter liters litre litres meter meters metre metres
@@ -45,55 +45,68 @@ class TemplateIndex:
     def __init__(self, items: list[tuple[str, str]]):
         self.codes = {word: FIRST_WORD + i for i, word in enumerate(sorted(UNITS))}
         for _, text in items:
-            for word in TOKEN.findall(text.lower()):
+            for word in self.split(text)[1]:
                 self.codes.setdefault(word, FIRST_WORD + len(self.codes))
         self.units = np.array([False] * FIRST_WORD + [w in UNITS for w in self.codes])
         self.names, self.windows, self.words = [name for name, _ in items], [], []
         self.bare: dict[int, list[tuple[int, bytes]]] = {}  # of each item: places and codes of windows without plain words
         tables = defaultdict(list)
         for item, (_, text) in enumerate(items):
-            words, literal, template = self.read(text)
+            words, literal, template, names = self.read(text)
             length = min(WINDOW, len(words))
             self.words.append(words)
             self.windows.append(max(0, len(words) - length + 1) if length >= SHORTEST else 0)
             if length >= SHORTEST:
-                for is_template, codes in ((False, literal), (True, template)):
-                    places, keys = self.keys(codes, length, is_template)
-                    tables[length, is_template] += [(k, item, p) for k, p in zip(keys.tolist(), places.tolist())]
-                bare = np.flatnonzero(self.spans(template >= FIRST_WORD, length) == 0).tolist()
+                for is_template, codes, opening in self.views(literal, template, names):
+                    places, keys = self.keys(codes, length, is_template, opening)
+                    tables[length, is_template] += [(k, item, p, opening is not None) for k, p in zip(keys.tolist(), places.tolist())]
+                bare = np.flatnonzero(self.spans(names >= FIRST_WORD, length) == 0).tolist()
                 if bare:
-                    self.bare[item] = [(p, template[p:p + length].tobytes()) for p in bare]
+                    self.bare[item] = [(p, names[p:p + length].tobytes()) for p in bare]
         self.tables = {}
         for kind, rows in tables.items():
             rows.sort()
-            columns = list(zip(*rows)) or [(), (), ()]
-            self.tables[kind] = np.array(columns[0], np.uint64), np.array(columns[1], np.int64), np.array(columns[2], np.int64)
+            columns = list(zip(*rows)) or [(), (), (), ()]
+            self.tables[kind] = tuple(np.array(c, t) for c, t in zip(columns, (np.uint64, np.int64, np.int64, bool)))
 
-    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Lower-case words of a text, their codes (0: in no item), and the codes with placeholders."""
+    @staticmethod
+    def split(text: str) -> tuple[list[str], list[str]]:
+        """Words and marks of a text, as written and in lower case."""
         tokens = TOKEN.findall(text)
-        lower = TOKEN.findall(text.lower())
-        if len(lower) != len(tokens):  # lower case of a few letters is more than one character
-            lower = [t.lower() for t in tokens]
+        return tokens, " ".join(tokens).lower().split(" ") if tokens else []
+
+    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Lower-case words of a text, their codes (0: in no item), and the codes with placeholders.
+
+        The last array also has placeholders for capitalised words that open a sentence.
+        """
+        tokens, lower = self.split(text)
         initials = np.frombuffer("".join([t[0] for t in tokens]).encode("utf-32-le", "surrogatepass"), np.uint32)
         capital = initials != np.frombuffer("".join([t[0] for t in lower]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        mark = np.isin(initials, MARKS)
+        mark = (initials == ord(".")) | (initials == ord("\n")) | (initials == ord("?")) | (initials == ord("!"))
         literal = np.fromiter(map(self.codes.get, lower, repeat(0)), np.int64, len(lower))
         number = (initials >= 48) & (initials <= 57)
         beside = np.zeros(len(tokens), bool)
         beside[1:] |= number[:-1]
         beside[:-1] |= number[1:]
         inside = np.append(False, ~mark[:-1])[:len(mark)]
-        template = np.where(number, NUMBER, np.where(beside & self.units[literal], UNIT, np.where(capital & inside, NAME, literal)))
+        slots = np.where(number, NUMBER, np.where(beside & self.units[literal], UNIT, literal))
+        names = np.where(capital & (slots == literal), NAME, slots)
+        template = np.where(inside, names, slots)
         kept = np.flatnonzero(~mark)
-        return [lower[i] for i in kept.tolist()] if len(kept) < len(lower) else lower, literal[kept], template[kept]
+        return [lower[i] for i in kept.tolist()] if len(kept) < len(lower) else lower, literal[kept], template[kept], names[kept]
+
+    @staticmethod
+    def views(literal: np.ndarray, template: np.ndarray, names: np.ndarray) -> list[tuple[bool, np.ndarray, np.ndarray | None]]:
+        """The ways to look up a text: whether as a template, its codes, and which words a window must hold one of."""
+        return [(False, literal, None), (True, template, None), (True, names, names != template)]
 
     @staticmethod
     def spans(flags: np.ndarray, length: int) -> np.ndarray:
         """How many flags are set in each window."""
         return np.convolve(flags.astype(np.int64), np.ones(length, np.int64), "valid")
 
-    def keys(self, codes: np.ndarray, length: int, is_template: bool) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, codes: np.ndarray, length: int, is_template: bool, opening: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Places and hashes of the windows to look up; those without plain words are compared where others match."""
         if len(codes) < length:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -101,6 +114,8 @@ class TemplateIndex:
         if is_template:
             words = self.spans(codes >= FIRST_WORD, length)
             usable &= (words < length) & (words > 0)
+        if opening is not None:
+            usable &= self.spans(opening, length) > 0
         places = np.flatnonzero(usable)
         parts = codes[places[:, None] + np.arange(length)].astype(np.uint64)
         return places, (parts * POWERS[:length]).sum(1, dtype=np.uint64)
@@ -109,36 +124,44 @@ class TemplateIndex:
         """Items of which at least half the windows are in the text."""
         if not text:
             return []
-        words, literal, template = self.read(text)
+        words, literal, template, names = self.read(text)
+        views = self.views(literal, template, names)
         covered, copied = defaultdict(set), defaultdict(set)
-        for (length, is_template), (known, items, places) in self.tables.items():
-            at, keys = self.keys(template if is_template else literal, length, is_template)
-            low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, side="right")
-            lines = defaultdict(list)  # matches of an item at one distance belong to one copy
-            for i in np.flatnonzero(high > low).tolist():
-                for j in range(low[i], high[i]):
-                    lines[int(items[j]), int(at[i] - places[j])].append(int(places[j]))
-            for (item, distance), starts in lines.items():
+        for (length, is_template), (known, items, places, opened) in self.tables.items():
+            lines = defaultdict(lambda: (set(), set()))  # matches of an item at one distance belong to one copy
+            for _, codes, opening in [v for v in views if v[0] == is_template]:
+                at, keys = self.keys(codes, length, is_template, opening)
+                low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, side="right")
+                for i in np.flatnonzero(high > low).tolist():
+                    for j in range(low[i], high[i]):
+                        lines[int(items[j]), int(at[i] - places[j])][opening is not None or bool(opened[j])].add(int(places[j]))
+            for (item, distance), (starts, named) in lines.items():
                 if is_template:
-                    starts = self.fitting(item, distance, starts, length, words, template)
+                    starts = self.fitting(item, distance, starts, named, length, words, template, names)
                 else:
                     copied[item].update(starts)
                 covered[item].update(starts)
         return [{"item_id": self.names[i], "coverage": len(p) / self.windows[i], "same_words": copied[i] == p}
                 for i, p in sorted(covered.items()) if len(p) >= LEAST_COVERAGE * self.windows[i]]
 
-    def fitting(self, item: int, distance: int, starts: list[int], length: int, words: list[str], template: np.ndarray) -> list[int]:
-        """The template windows of one copy that count: all, else those rich in plain words, else none."""
-        starts = starts + [p for p, codes in self.bare.get(item, ())
-                           if p + distance >= 0 and template[p + distance:p + distance + length].tobytes() == codes]
-        enough = lambda places: sum(template[p + distance] >= FIRST_WORD for p in places) * WINDOW >= SHORTEST * length
-        rich = [s for s in starts if enough(range(s, s + length))]
-        for windows in (starts, rich):
-            if enough({s + k for s in windows for k in range(length)}) and self.consistent(item, distance, windows, length, words, template):
+    def fitting(self, item: int, distance: int, starts: set[int], named: set[int], length: int, words: list[str],
+                template: np.ndarray, names: np.ndarray) -> set[int]:
+        """The template windows of one copy that count.
+
+        These are all; else those that match with the first words of sentences
+        as plain words; else those of them rich in plain words; else none.
+        """
+        bare = lambda codes: {p for p, known in self.bare.get(item, ())
+                              if p + distance >= 0 and codes[p + distance:p + distance + length].tobytes() == known}
+        plain = lambda p: template[p + distance] >= FIRST_WORD and self.words[item][p] == words[p + distance]
+        enough = lambda places: sum(map(plain, places)) * WINDOW >= SHORTEST * length
+        rich = {s for s in starts if enough(range(s, s + length))}
+        for codes, windows in ((names, starts | named | bare(names)), (template, starts | bare(template)), (template, rich)):
+            if enough({s + k for s in windows for k in range(length)}) and self.consistent(item, distance, windows, length, words, codes):
                 return windows
-        return []
+        return set()
 
-    def consistent(self, item: int, distance: int, starts: list[int], length: int, words: list[str], template: np.ndarray) -> bool:
+    def consistent(self, item: int, distance: int, starts: set[int], length: int, words: list[str], template: np.ndarray) -> bool:
         """Whether each placeholder's value in the item always meets the same value in the text."""
         meets: dict[tuple[int, str], str] = {}
         places = sorted({s + k for s in starts for k in range(length)})

@@ -44,6 +44,17 @@ def test_questions_dense_in_numbers():
     assert not found("Sizes: 30 cm by 7 cm by 9 cm, 20 cm by 6 cm by 4 cm, 1 2 4 7 9 10 11 15 16 18 19 20 21 22 23")
 
 
+def test_names_that_open_sentences():
+    apples = "Tom has 3 red apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    index = decontamination.TemplateIndex([("apples", apples), ("left", "Maria ate two of the ten pears. How many pears are left?")])
+    found = lambda text: [(f["item_id"], f["coverage"], f["same_words"]) for f in index.search(text)]
+    assert found(apples.replace("Tom", "Anna")) == [("apples", 1.0, False)]
+    assert found("Today " + apples.replace("Tom", "Anna").replace("3", "5")) == [("apples", 1.0, False)]
+    assert found("Igor ate two of the ten pears. How many pears are left?") == [("left", 1.0, False)]
+    assert found(apples) == [("apples", 1.0, True)]
+    assert not found("Anna has 3 red apples. Igor buys 4 more apples. How many apples does Olga have now?")
+
+
 def test_patience_alignment():
     a, b = "the cat sat on the mat today".split(), "the big cat sat down on a mat today ok".split()
     pairs = licences.patience(a, b)
