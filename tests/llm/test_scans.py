@@ -73,6 +73,25 @@ def test_licence_notices(spark):
     assert found == {1: [("Apache", "2.0")], 2: [("GPL", "3")], 3: [("MIT", None)], 4: [("CC-BY-NC", "4.0")], 5: [], 6: [], 7: [], 8: []}
 
 
+def test_licences_of_like_wording():
+    scanner = licences.NoticeScanner(licences.NOTICES)
+    found = lambda text: [(f["licence"], f["version"]) for f in scanner.scan(text)]
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or any later version. ")
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    assert found(gnu.format("General", 2) + "Other files: " + gnu.format("General", 3)) == [("GPL", "2"), ("GPL", "3")]
+    assert found(gnu.format("Lesser General", "2.1")) == [("LGPL", "2.1")]
+    assert found(gnu.format("Affero General", 3)) == [("AGPL", "3")]
+    for name, kinds in licences.CREATIVE_COMMONS.items():
+        assert found(f"Licensed under {name.replace('CC-', 'CC ')} 4.0.") == [(name, "4.0")]
+        for kind in kinds:
+            assert found(commons.format(kind)) == [(name, "4.0")]
+    assert found("Released under the ISC License. 2020") == [("ISC", None)]
+    assert found("Licensed under CC0 1.0.") == [("CC0", "1.0")]
+    assert found("This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                 "License v2.0 which accompanies this distribution") == [("EPL", "2.0")]
+
+
 def test_shards_share_evenly_and_few_rows_move(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
