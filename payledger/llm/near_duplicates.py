@@ -10,6 +10,7 @@ the rest.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from math import comb
@@ -31,6 +32,8 @@ BANDS, BAND_VALUES = 50, 7
 STEP, COMPARED, TOLERANCE = 16, 128, 1e-7
 #: ASCII bytes other than letters and digits part words.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+#: So do punctuation, spaces and control characters beyond ASCII.
+WIDE_MARKS = frozenset(c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c)[0] in "PZ" or unicodedata.category(c) == "Cc")
 SPREAD = np.random.default_rng(3)
 SLOPES = SPREAD.integers(0, 1 << 31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = SPREAD.integers(0, 1 << 32, BANDS * BAND_VALUES, dtype=np.uint32)
@@ -53,7 +56,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: bytes) -> np.ndarray:
     """Sorted distinct hashes of a text's runs of five words; a shorter text is one run, one without words has none."""
-    b = np.frombuffer(text.decode("utf-8", "replace").lower().encode("utf-8", "replace").translate(WORD_BYTES), np.uint8)
+    lower = text.decode("utf-8", "replace").lower()
+    if not lower.isascii():
+        for mark in WIDE_MARKS.intersection(set(lower)):
+            lower = lower.replace(mark, " ")
+    b = np.frombuffer(lower.encode("utf-8", "replace").translate(WORD_BYTES), np.uint8)
     inside = b != 32
     if not inside.any():
         return np.zeros(0, np.uint64)

@@ -50,6 +50,13 @@ def test_documents(spark, block_rows):
     assert near_duplicates.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_typographic_marks_part_words_like_plain_ones():
+    plain = 'He said: "the river - wide and cold - isn\'t high", and 20 km on it was <<low>>...'
+    typeset = "He said:\u00a0\u201cthe river\u2014wide and cold\u2014isn\u2019t high\u201d, and 20\u00a0km on it was \u00ablow\u00bb\u2026"
+    assert near_duplicates.shingles(plain.encode()).tolist() == near_duplicates.shingles(typeset.encode()).tolist()
+    assert len(near_duplicates.shingles("días más fríos que ayer".encode())) == 1
+
+
 def test_vectors(spark, block_rows):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 16))
