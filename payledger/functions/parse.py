@@ -50,11 +50,9 @@ DETAIL_FTO_PATTERN = r"fto_no=(.*FTO_\d+)&source"
 
 
 def canonical_url(c) -> Column:
-    """The url without its ``Digest`` parameter.
+    """The url without its ``Digest`` parameter (``&Digest=`` up to the next ``&`` or the end).
 
     The portal signs each link with a per-session Digest token, so a link
     and the stored fetch of the page it names differ in that token only.
     """
-    col = _col(c)
-    no_tail = F.regexp_replace(col, r"&Digest=[^&]*", "")
-    return F.regexp_replace(no_tail, r"\?Digest=[^&]*&?", "?")
+    return F.regexp_replace(_col(c), r"&Digest=[^&]*", "")

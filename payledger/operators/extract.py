@@ -96,7 +96,8 @@ def overview(parsed: DataFrame) -> DataFrame:
     every second one kept (the values); a blank value therefore shifts the
     later ones, as the portal's layout implies. ``overview_reason`` is
     ``no_table`` without table 3, ``short_overview`` with fewer than twelve
-    values, else NULL. state, district and pay_mode are title-cased.
+    values, else NULL; ``overview_found`` counts the values of the table. state,
+    district and pay_mode are title-cased.
 
     The parsed document is replaced by ``wage_table_rows``: the rows of
     table 4 (nested rows included) of pages that yield wage rows, i.e. whose
@@ -120,7 +121,8 @@ def overview(parsed: DataFrame) -> DataFrame:
     yields = reason.isNull() & ~F.try_element_at(F.col("_vals"), F.lit(4)).eqNullSafe("Material")
     wage_table = F.when(yields, _rows_in(_table(WAGE_TABLE))).alias("wage_table_rows")
     keep = [c for c in parsed.columns if c != "doc"]
-    return staged.select(*keep, reason.alias("overview_reason"), *cols, wage_table)
+    found = F.when(F.col("_t").isNull(), 0).otherwise(F.size("_vals")).alias("overview_found")
+    return staged.select(*keep, reason.alias("overview_reason"), found, *cols, wage_table)
 
 
 def wage_rows(with_overview: DataFrame) -> DataFrame:

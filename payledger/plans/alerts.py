@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions.time import utc_date
@@ -72,6 +72,22 @@ def trailing_days(events: DataFrame, end: date = DEFAULT_END, days: int = DEFAUL
     return events.where(day.between(F.lit(end - timedelta(days=days)), F.lit(end)))
 
 
+def repeated_alerts(events: DataFrame) -> DataFrame:
+    """Alerts (a code with the stage it names) raised on two or more days in a row, one row per unbroken run of days."""
+    stage = F.try_element_at(F.col("params"), F.lit("stage"))
+    days = events.groupBy("code", stage.alias("stage"), utc_date(events, "raised_at").alias("day")).agg(
+        F.count_distinct("event_id").alias("events")).where("day is not null")
+    # An alert has at most one row a day here. Within a run, the day less its number in order stays the same.
+    number = F.row_number().over(Window.partitionBy("code", "stage").orderBy("day"))
+    runs = days.withColumn("start", F.date_sub("day", number)).groupBy("code", "stage", "start").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"), F.sum("events").alias("events"))
+    return runs.where("days >= 2").drop("start")
+
+
+def repeated_alerts_job(spark, root) -> DataFrame:
+    return repeated_alerts(read_table(spark, root, "alert_events"))
+
+
 def render_alerts_job(spark, root) -> DataFrame:
     events = distinct_events(read_table(spark, root, "alert_events"))
     return render(events, read_table(spark, root, "alert_templates"))

@@ -190,14 +190,17 @@ def find_empty_stages_job(spark, root) -> DataFrame:
     return empty_stages(kept_index(read_pages(spark, root), stages), stages)
 
 
-def fto_current_stage_job(spark, root) -> DataFrame:
-    """Each listed order's stage on its most recently fetched list page."""
-    kept = kept_index(read_pages(spark, root), stages_table(spark, root))
-    return kept.groupBy("fto_no").agg(
+def current_stages(index: DataFrame) -> DataFrame:
+    """Each listed order's stage on its most recently fetched list page, and how many stages list it."""
+    return index.groupBy("fto_no").agg(
         F.max_by("stage", F.struct("list_fetched_at", "page_id", "run_order")).alias("stage"),
         F.count_distinct("stage").alias("stages"))
 
 
+def fto_current_stage_job(spark, root) -> DataFrame:
+    return current_stages(kept_index(read_pages(spark, root), stages_table(spark, root)))
+
+
 def stage_transitions_job(spark, root) -> DataFrame:
     """Stage changes of every listed order across all stored list-page fetches."""
     return stage_transitions(kept_index(read_pages(spark, root), stages_table(spark, root), every_fetch=True))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payledger.functions.text import strip, upper_strip
 from payledger.plans import branch, wage
+from payledger.sinks import store
 from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
 
 PERSON_COLUMNS = ("person_id", "name", "jcn", "village", "enrolled_on")
@@ -60,6 +61,53 @@ def people_with_payments(persons: DataFrame, payments: DataFrame) -> DataFrame:
                       "status", "source")
 
 
+def known_cards(payments: DataFrame) -> DataFrame:
+    """The distinct job card numbers on payments, stripped and upper-cased."""
+    return payments.select(upper_strip("jcn").alias("jcn")).where(F.col("jcn").isNotNull()).distinct()
+
+
+def repaired_cards(persons: DataFrame, cards: DataFrame) -> DataFrame:
+    """People whose job card number is on no payment, with the card it was probably meant to be.
+
+    A card is a candidate if it equals the number once everything but letters and
+    digits is dropped from both; it is proposed only if it is the only one.
+    """
+    plain = lambda c: F.nullif(F.regexp_replace(c, r"[^\p{L}\p{Nd}]", ""), F.lit(""))
+    lost = persons.where(F.col("jcn").isNotNull()).select("person_id", "jcn").join(cards, "jcn", "left_anti")
+    alike = cards.groupBy(plain("jcn").alias("plain")).agg(F.count(F.lit(1)).alias("n"), F.min("jcn").alias("card"))
+    found = lost.withColumn("plain", plain("jcn")).join(alike, "plain", "left")
+    return found.select("person_id", "jcn", F.coalesce("n", F.lit(0)).alias("candidates"),
+                        F.when(F.col("n") == 1, F.col("card")).alias("proposed_jcn"))
+
+
+def unresolved_rejections(payments: DataFrame, persons: DataFrame) -> DataFrame:
+    """Job cards whose wages the bank sent back, without a payment that went through since.
+
+    A reference counts once, with its newest record; payments without a reference
+    each count. ``people`` lists who is enrolled with the card.
+    """
+    # Rows without a reference are told apart by their place.
+    place = F.when(F.coalesce(F.col("transact_ref_no"), F.lit("")) == "", F.struct("page_id", "row_idx"))
+    values = F.struct("jcn", "processed_date", "status", "credit_amt_due", "rejection_reason")
+    newest = (payments.groupBy(F.nullif("transact_ref_no", F.lit("")).alias("ref"), place.alias("place"))
+              .agg(F.max_by(values, F.struct("fetched_at", "page_id", -F.col("row_idx"))).alias("p")).select("p.*"))
+    rows = newest.withColumn("jcn", upper_strip("jcn")).where("jcn is not null and processed_date is not null")
+    sent_back = F.lower("status") == "rejected"
+    # At most one row a day for each card, however many payments it has.
+    days = store.checkpoint(rows.groupBy("jcn", "processed_date").agg(
+        F.count_if(F.lower("status") == "processed").alias("paid"), F.count_if(sent_back).alias("rejections"),
+        F.sum(F.when(sent_back, F.col("credit_amt_due"))).alias("amount"),
+        F.collect_set(F.when(sent_back, F.nullif("rejection_reason", F.lit("")))).alias("reasons")))
+    last_paid = days.where("paid > 0").groupBy("jcn").agg(F.max("processed_date").alias("last_paid"))
+    still_open = days.where("rejections > 0").join(last_paid, "jcn", "left").where("last_paid is null or processed_date > last_paid")
+    cards = still_open.groupBy("jcn").agg(
+        F.sum("rejections").alias("rejections"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.min("processed_date").alias("first_rejected"), F.max("processed_date").alias("last_rejected"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"), F.max("last_paid").alias("last_paid"))
+    enrolled = persons.where("jcn is not null").groupBy("jcn").agg(F.array_sort(F.collect_set("person_id")).alias("people"))
+    return cards.join(enrolled, "jcn", "left").withColumn("people", F.coalesce("people", F.array().cast("array<bigint>")))
+
+
 def _inputs(spark, root):
     pages, queue = read_pages(spark, root), read_queue(spark, root)
     main = wage.load_pending_wages(queue, pages).rows
@@ -67,6 +115,16 @@ def _inputs(spark, root):
     return read_table(spark, root, "enrolments"), main, alt
 
 
+def repair_job_cards_job(spark, root) -> DataFrame:
+    """Enrolled job card numbers that no current wage payment has, with the card proposed instead."""
+    payments = wage.current_wage_payments(read_pages(spark, root))
+    return repaired_cards(people(read_table(spark, root, "enrolments")), store.checkpoint(known_cards(payments)))
+
+
+def unresolved_rejections_job(spark, root) -> DataFrame:
+    return unresolved_rejections(wage.current_wage_payments(read_pages(spark, root)), people(read_table(spark, root, "enrolments")))
+
+
 def load_enrolment_job(spark, root) -> DataFrame:
     return people(read_table(spark, root, "enrolments"))
 

@@ -27,6 +27,7 @@ from payledger.operators import ledger, queue as queue_ops
 from payledger.plans import tracking, wage
 from payledger.session import work_dir
 from payledger.sinks import csv as csv_sink, publish, store
+from payledger.sources.objects import is_run_log
 from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
 
 EXPORT_END = date(2021, 3, 31)
@@ -182,12 +183,6 @@ def run_time(pages: DataFrame) -> datetime:
     return pages.agg(F.max("fetched_at")).first()[0]
 
 
-def run_logs(objects: DataFrame) -> DataFrame:
-    """Run-log objects: keys under logs/ ending .csv, with content."""
-    return objects.where(F.col("object_key").startswith("logs/") & F.col("object_key").endswith(".csv")
-                         & F.col("content").isNotNull()).select("object_key", "content")
-
-
 ALERT_SCHEMA = T.StructType([
     T.StructField("raised_at", T.TimestampType()),
     T.StructField("code", T.StringType()),
@@ -222,7 +217,7 @@ def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects:
         queue = queue_to_run(spark, queue, target)
         load = wage.load_pending_wages(queue, pages, materialize=store.checkpoint)
         rows, paths = write_wage_load(spark, load, target)
-        copies = publish.publish(run_logs(objects), [f"{target}/archive"], publish.snapshot_name(run_ts))
+        copies = publish.publish(objects.where(is_run_log()).select("object_key", "content"), [f"{target}/archive"], publish.snapshot_name(run_ts))
         for copy in copies.where(~F.col("ok")).collect():  # one row per target
             raise_alert(spark, target, RUN_FAILED_CODE, {"traceback": f"run log not archived: {copy['target']}/{copy['name']}"}, run_ts)
         banks = spark.read.parquet(paths["banks"])

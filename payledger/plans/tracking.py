@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.functions.parse import capture, dmy_date
 from payledger.operators import queue as queue_ops
 from payledger.plans import discovery, wage
 from payledger.sinks import store
-from payledger.sources.tables import pages as read_pages, queue as read_queue
+from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
 
 
 def current_overviews(pages: DataFrame) -> DataFrame:
@@ -54,6 +55,30 @@ def join_queue_transactions_job(spark, root) -> DataFrame:
         "page_id", F.col("row_idx").cast("int").alias("row_idx"), "fto_no", "done", "fto_type")
 
 
+def signing_delays(with_overview: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per block, the mean days from first to second signature and from there to the bank's credit.
+
+    Orders come from the overviews of status pages and belong to the block in
+    their url. Dates that don't read as day/month/year count as missing; an order
+    with a first but no second signature is waiting.
+    """
+    first, second, credited = (dmy_date(f"ov_{c}") for c in ("acc_signed_dt", "po_signed_dt", "cr_processed_dt"))
+    orders = with_overview.where(F.col("overview_reason").isNull()).select(
+        capture("url", r"fto_no=CH(\d{7})").alias("block_code"), first.alias("first"), second.alias("second"), credited.alias("credited"))
+    to_second, to_credit = F.datediff("second", "first"), F.datediff("credited", "second")
+    waits = F.col("first").isNotNull() & F.col("second").isNull()
+    out = orders.where(F.col("block_code").isNotNull()).groupBy("block_code").agg(
+        F.count(F.lit(1)).alias("orders"), F.count(to_second).alias("second_signed"), F.avg(to_second).alias("days_to_second"),
+        F.count(to_credit).alias("credited"), F.avg(to_credit).alias("days_to_credit"),
+        F.count_if(waits).alias("waiting"), F.min(F.when(waits, F.col("first"))).alias("oldest_waiting"))
+    return out.join(blocks.select("block_code", "block_name"), "block_code", "left").select("block_code", "block_name", *out.columns[1:])
+
+
+def signing_delays_job(spark, root) -> DataFrame:
+    parsed = wage.parsed_status(wage.current_status_pages(read_pages(spark, root)))
+    return signing_delays(parsed, read_table(spark, root, "block_directory"))
+
+
 def queue_after_run(queue: DataFrame, loaded: DataFrame, overview: DataFrame) -> DataFrame:
     """One row per distinct stored fto_no after a load.
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.functions.parse import STATUS_FTO_PATTERN, capture
+from payledger.functions.time import utc_date
 from payledger.operators import clean, extract, validate
 from payledger.operators.html import parse_pages
 from payledger.operators.pages import distinct_fetches, is_status, latest_fetch
@@ -51,6 +53,13 @@ def winning_fetches(pages: DataFrame, wanted: DataFrame) -> DataFrame:
             .groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
 
 
+def winning_fetches_by_day(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``url, run_date, page_id``: the latest fetch of each wanted status page on each UTC day that has one."""
+    days = pages.where(is_status(F.col("url"))).select("url", "page_id", "fetched_at", utc_date(pages, "fetched_at").alias("run_date"))
+    return (days.join(wanted.select("url"), "url", "left_semi").groupBy("url", "run_date")
+            .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+
+
 def pages_of(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored pages named by ``winners``, each once."""
     named = pages.where(is_status(F.col("url"))).join(winners.select("page_id"), "page_id", "left_semi")
@@ -141,21 +150,36 @@ def _current_parsed(spark, root) -> DataFrame:
 
 
 def overview_job(spark, root) -> DataFrame:
-    """The twelve overview values of each current status page that parses."""
-    ov = _current_parsed(spark, root).where(F.col("overview_reason").isNull())
+    """The twelve overview values of each current status page that parses.
+
+    The other pages are written to the ledger store as ``overview_rejects``.
+    """
+    from payledger.plans.ledger_load import store_root
+
+    parsed = store.checkpoint(_current_parsed(spark, root).drop("wage_table_rows"))
+    store.write_version(overview_rejects(parsed), f"{store_root(spark, root)}/overview_rejects")
+    ov = parsed.where(F.col("overview_reason").isNull())
     return ov.select("page_id", *[F.col(f"ov_{n}").alias(n) for n in extract.OVERVIEW_FIELDS])
 
 
+def overview_rejects(with_overview: DataFrame) -> DataFrame:
+    """Status pages whose overview can't be read: the reason, and how many of its values were found.
+
+    These pages and those with an overview are all status pages, so the list is
+    what has to be fetched again.
+    """
+    return with_overview.where(F.col("overview_reason").isNotNull()).select(
+        "page_id", "url", capture(F.col("url"), STATUS_FTO_PATTERN).alias("fto_no"),
+        F.col("overview_reason").alias("reason"), F.col("overview_found").alias("found"))
+
+
 def overview_rejects_job(spark, root) -> DataFrame:
-    """Status pages whose overview does not parse, with the reason."""
-    ov = _current_parsed(spark, root).where(F.col("overview_reason").isNotNull())
-    return ov.select("page_id", "url", F.col("overview_reason").alias("reason"))
+    """Rejected overviews of the current status pages."""
+    return overview_rejects(_current_parsed(spark, root))
 
 
 def route_by_fto_type_job(spark, root) -> DataFrame:
     """Which current status pages yield wage rows (all but type exactly Material)."""
-    from payledger.functions.parse import capture, STATUS_FTO_PATTERN
-
     ov = _current_parsed(spark, root).where(F.col("overview_reason").isNull())
     return ov.select(
         "page_id", capture(F.col("url"), STATUS_FTO_PATTERN).alias("fto_no"),

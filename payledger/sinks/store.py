@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
+MOST_TOGETHER = 8
 
 
 def _path(spark: SparkSession, path: str):
@@ -63,17 +64,16 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType, fmt: str
     return spark.read.format(fmt).schema(schema).load(path) if fmt != "parquet" else spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, table: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as the next version and return its path.
+def write_version(df: DataFrame, table: str, fmt: str = "parquet", number: int | None = None, **options) -> str:
+    """Write ``df`` as the next version, or as version ``number``, and return its path.
 
     The previous version stays untouched, so ``df`` may be computed from it.
     """
     spark = df.sparkSession
-    found = versions(spark, table)
-    taken = [int(n[len(VERSION_PREFIX):]) for n in list_children(spark, table)
-             if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
-    nxt = max(found + taken + [0]) + 1
-    path = f"{table}/{VERSION_PREFIX}{nxt:08d}"
+    if number is None:
+        number = 1 + max([int(n[len(VERSION_PREFIX):]) for n in list_children(spark, table)
+                          if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()], default=0)
+    path = f"{table}/{VERSION_PREFIX}{number:08d}"
     df.write.mode("errorifexists").format(fmt).options(**options).save(path)
     return path
 
@@ -122,11 +122,11 @@ def run_together(steps) -> dict:
 
     Spark schedules jobs from several driver threads side by side, which
     hides the fixed cost of many small writes. Every step is awaited before
-    the first failure, if any, is raised.
+    the first failure, if any, is raised. At most ``MOST_TOGETHER`` run at a time.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(steps), MOST_TOGETHER))) as pool:
         futures = [pool.submit(step) for step in steps]
         results, errors = {}, []
         for f in futures:

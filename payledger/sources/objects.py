@@ -7,7 +7,9 @@ that table; each object is one row, each log line one exploded row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.text import strip
@@ -19,6 +21,8 @@ LOG_PREFIX = "logs/"
 # Fields of a run-log line, in order; the third may itself contain the separator.
 LOG_FIELDS = ("name", "lineno", "exc_info", "asctime", "filename", "funcname", "levelno", "message")
 LOG_SEPARATOR = ", "
+# Names the snapshot of a table in which no object has a time.
+NO_RUN_TIME = datetime(1970, 1, 1)
 
 
 def list_objects(objects: DataFrame, prefixes=DEFAULT_PREFIXES, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
@@ -125,21 +129,41 @@ def object_store_usage_job(spark, root) -> DataFrame:
 
 
 def publish_snapshot_job(spark, root, targets=None, run_ts=None) -> DataFrame:
-    """Publish the run-log objects under ``log_<yyyyMMdd_HHmmss>`` to each target.
+    """Publish the run-log objects under ``log_<yyyyMMdd_HHmmss>`` to each target, then take them off the object table.
 
     Targets default to two folders under the ledger store; the run time
-    defaults to the newest object's last_modified, so reruns name alike.
+    defaults to the newest object's last_modified, so reruns name alike. The
+    input table stays as it is; its next version is written to the store.
     """
-    from payledger.plans.ledger_load import run_logs, store_root
+    from payledger.plans.ledger_load import store_root
     from payledger.sinks import publish
 
-    objects = _objects(spark, root)
+    objects, base = _objects(spark, root), store_root(spark, root)
     if run_ts is None:
-        run_ts = objects.agg(F.max("last_modified")).first()[0]
+        run_ts = objects.agg(F.max("last_modified")).first()[0] or NO_RUN_TIME
     if targets is None:
-        base = store_root(spark, root)
         targets = [f"{base}/published/primary", f"{base}/published/secondary"]
-    return publish.publish(run_logs(objects), targets, publish.snapshot_name(run_ts))
+    return move_run_logs(objects, targets, publish.snapshot_name(run_ts), f"{base}/stored_objects")
+
+
+def is_run_log() -> Column:
+    """Whether an object is a run log: a .csv with content under logs/."""
+    return F.coalesce(F.col("object_key").startswith(LOG_PREFIX) & F.col("object_key").endswith(DEFAULT_SUFFIX)
+                      & F.col("content").isNotNull(), F.lit(False))
+
+
+def move_run_logs(objects: DataFrame, targets, name: str, table: str) -> DataFrame:
+    """Copy the run logs to every target, then write the object table's next version; returns one row per copy.
+
+    The new version leaves the run logs out if at least one copy reads back
+    equal; if none does, it keeps them, so no log is ever lost.
+    """
+    from payledger.sinks import publish, store
+
+    copies = publish.publish(objects.where(is_run_log()).select("object_key", "content"), targets, name)
+    copied = any(row["ok"] for row in copies.select("ok").collect())  # one row per target
+    store.write_version(objects.where(~is_run_log()) if copied else objects, table)
+    return copies
 
 
 # Reference SQL (DuckDB, input tables as views) for the object-store jobs.

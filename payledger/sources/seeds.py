@@ -39,8 +39,9 @@ def unparsable_json(seeds: DataFrame) -> DataFrame:
 
 
 # One CSV field: a double-quoted value (quotes doubled inside) or plain text
-# up to the next comma; each field follows a comma.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# up to the next comma; each field follows a comma. The possessive quantifiers
+# match in a loop; others recurse for every repeat and so limit a field's length.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
