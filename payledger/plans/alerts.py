@@ -23,7 +23,7 @@ def _names(template: Column) -> Column:
                        lambda p: F.substring(p, 2, 1 << 30).substr(F.lit(1), F.length(p) - 2))
 
 
-def _render(template: Column, params: Column) -> Column:
+def fill_template(template: Column, params: Column) -> Column:
     """Replace every {name} by params[name] in one pass: values are inserted literally."""
     tokens = F.regexp_extract_all(template, F.lit(TEMPLATE_TOKEN), 1)
     return F.array_join(F.transform(tokens, lambda t: F.when(
@@ -61,8 +61,8 @@ def render(events: DataFrame, templates: DataFrame, catalogue: DataFrame | None
           & _covered(F.col("_b"), F.col("_p")))
     return joined.select(
         "event_id", "code",
-        F.when(ok, _render(F.col("_s"), F.col("_p"))).alias("subject"),
-        F.when(ok, _render(F.col("_b"), F.col("_p"))).alias("body"),
+        F.when(ok, fill_template(F.col("_s"), F.col("_p"))).alias("subject"),
+        F.when(ok, fill_template(F.col("_b"), F.col("_p"))).alias("body"),
         F.coalesce(ok, F.lit(False)).alias("ok"))
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.text import strip, upper_strip
-from payledger.plans import branch, wage
+from payledger.plans import alerts, branch, wage
 from payledger.sinks import store
 from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
 
-PERSON_COLUMNS = ("person_id", "name", "jcn", "village", "enrolled_on")
 WINDOW_END = date(2021, 3, 31)
 WINDOW_DAYS = 7
 
@@ -30,12 +29,6 @@ def people(enrolments: DataFrame) -> DataFrame:
                       "village", "enrolled_on")
 
 
-def load_people(target: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """The person table after a load: existing people unchanged, new ones added."""
-    new = people(enrolments).join(target.select("person_id"), "person_id", "left_anti")
-    return target.select(*PERSON_COLUMNS).unionByName(new.select(*PERSON_COLUMNS))
-
-
 def recent_payments(main: DataFrame, alt: DataFrame, end: date = WINDOW_END,
                     days: int = WINDOW_DAYS) -> DataFrame:
     """Main and alternate payments dated within the window, one per reference.
@@ -134,37 +127,31 @@ def join_enrolment_transactions_job(spark, root, end: date = WINDOW_END) -> Data
     return people_with_payments(people(enrolments), recent_payments(main, alt, end))
 
 
-def call_scripts(joined: DataFrame, persons: DataFrame) -> DataFrame:
-    """Static and dynamic call scripts per enrolled person.
+def call_scripts(joined: DataFrame, persons: DataFrame, scripts: DataFrame) -> DataFrame:
+    """What a caller reads to each enrolled person: the greeting, then one text for each state their payments are in.
 
-    The static script introduces the call; the dynamic one summarises the
-    person's payments of the window (count, amount due, rejected ones and
-    the latest status) or says that none arrived.
+    ``scripts`` gives the wording of each ``situation``: ``welcome`` for the static
+    script everyone hears; ``processed``, ``pending`` and ``rejected`` with the number
+    and sum of such payments in the window; ``none`` without payments. A sum that no
+    payment states is 0. Situations without wording give no text.
     """
-    per_person = joined.groupBy("person_id").agg(
-        F.count("transact_ref_no").alias("payments"),
-        F.sum("credit_amt_due").alias("due"),
-        F.count_if(F.lower("status") == "rejected").alias("rejected"),
-        F.max_by("status", F.struct("transact_date", "transact_ref_no")).alias("last_status"))
-    base = persons.join(per_person, "person_id", "left")
-    static = F.format_string(
-        "Hello %s of %s. We are calling about wage payments to job card %s.",
-        F.col("name"), F.col("village"), F.coalesce(F.col("jcn"), F.lit("(not recorded)")))
-    dynamic = F.when(F.coalesce(F.col("payments"), F.lit(0)) == 0,
-                     F.lit("No payment to your job card was recorded in the last seven days.")).otherwise(
-        F.format_string("%d payments totalling %s rupees were recorded in the last seven days; "
-                        "%d were rejected. The latest status is %s.",
-                        F.col("payments"), F.col("due").cast("string"), F.col("rejected"),
-                        F.coalesce(F.col("last_status"), F.lit("unknown"))))
-    scripts = F.array(F.struct(F.lit("static").alias("script_type"), static.alias("script")),
-                      F.struct(F.lit("dynamic").alias("script_type"), dynamic.alias("script")))
-    return base.select("person_id", "jcn", "name", "village", F.inline(scripts))
+    status = F.lower("status")
+    state = F.when(F.col("transact_ref_no").isNull(), "none").when(status.isin("processed", "rejected"), status).otherwise("pending")
+    told = joined.groupBy("person_id", state.alias("situation")).agg(
+        F.count("transact_ref_no").alias("count"), F.coalesce(F.sum("credit_amt_due"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
+    welcome = persons.select("person_id", F.lit("welcome").alias("situation"), F.lit(0).cast("bigint").alias("count"), F.lit(0).cast("decimal(28,2)").alias("amount"))
+    lines = told.unionByName(welcome).join(persons, "person_id").join(scripts.select("situation", "wording"), "situation")
+    values = F.create_map(F.lit("name"), F.coalesce("name", F.lit("")), F.lit("count"), F.col("count").cast("string"),
+                          F.lit("amount"), F.col("amount").cast("string"))
+    kind = F.when(F.col("situation") == "welcome", "static").otherwise("dynamic")
+    return lines.select("person_id", "jcn", "name", "village", kind.alias("script_type"), "situation",
+                        alerts.fill_template(F.col("wording"), values).alias("script"))
 
 
 def enrolment_call_lists_job(spark, root, end: date = WINDOW_END) -> DataFrame:
     enrolments, main, alt = _inputs(spark, root)
     persons = people(enrolments)
-    return call_scripts(people_with_payments(persons, recent_payments(main, alt, end)), persons)
+    return call_scripts(people_with_payments(persons, recent_payments(main, alt, end)), persons, read_table(spark, root, "call_scripts"))
 
 
 def _sql_whitespace() -> str:

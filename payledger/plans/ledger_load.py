@@ -6,8 +6,8 @@ Order of writes, so that a failure at any point leaves a consistent state:
    table is a projection of that written copy, so pages are parsed once;
 2. the rejects table (missing pages, rejected pages, rejected rows);
 3. ``transactions``: the rows not stored yet, as a new batch;
-4. ``banks``, ``wage_lists``, ``accounts``: a new version holding the old rows
-   plus the first new row of each new key;
+4. ``banks``, ``wage_lists``, ``accounts``: the first row of each key not stored
+   yet, as a new batch too, so that no load writes old rows again;
 5. last, the queue: a new version with types from the overviews and done
    advanced, so an interrupted run is simply run again.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import traceback
+import zlib
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -39,7 +40,8 @@ RUN_FAILED_CODE = "1"
 def store_root(spark: SparkSession, root: str) -> str:
     """Folder of the ledger built from the input tables under ``root``."""
     name = re.sub(r"[^A-Za-z0-9]+", "_", root.strip("/")).strip("_") or "default"
-    return f"{work_dir(spark)}/payledger/{name}"
+    # Different roots may look alike once their special characters are gone.
+    return f"{work_dir(spark)}/payledger/{name}-{zlib.crc32(root.rstrip('/').encode()):08x}"
 
 
 @dataclass
@@ -59,24 +61,35 @@ def write_wage_load(spark: SparkSession, load: wage.WageLoad, target: str) -> tu
     """
     paths = {"wage_load": store.write_version(load.rows, f"{target}/wage_load")}
     rows = spark.read.parquet(paths["wage_load"])
-    txn = next(s for s in ledger.MAIN_TABLES if not s.unique)
 
     def rejects():
         return "rejects", store.write_version(load.rejects.select(*wage.REJECT_COLUMNS), f"{target}/rejects")
 
-    def transactions():
-        store.append_new(rows.select(*txn.keys, *txn.values), f"{target}/transactions", ["page_id", "row_idx"])
-        return "transactions", f"{target}/transactions"
+    paths.update(store.run_together([rejects] + table_steps(rows, target)))
+    return rows, paths
 
-    def dimension(spec):
-        fresh = ledger.first_per_key(rows, spec.keys, spec.values, drop_null_keys=True)
-        current = store.read_current(spark, f"{target}/{spec.name}", fresh.schema)
-        merged = ledger.insert_if_absent(current, rows, spec.keys, spec.values)
-        return spec.name, store.write_version(merged, f"{target}/{spec.name}")
 
-    steps = [rejects, transactions] + [lambda s=s: dimension(s) for s in ledger.MAIN_TABLES if s.unique]
-    paths.update(store.run_together(steps))
-    return rows, paths
+def table_steps(rows: DataFrame, target: str, batch_id: str | None = None) -> list:
+    """One step for each table of the main ledger, which adds what ``rows`` have that it lacks.
+
+    Batch loads and streams share these tables. ``transactions`` holds every loaded
+    row once, by its page and place; the others the first row of each key.
+    """
+    def add(spec):
+        if spec.unique:
+            fresh, keys = ledger.first_per_key(rows, spec.keys, spec.values, drop_null_keys=True), spec.keys
+        else:
+            fresh, keys = rows.select(*spec.keys, *spec.values), ("page_id", "row_idx")
+        store.append_new(fresh, f"{target}/{spec.name}", keys, batch_id)
+        return spec.name, f"{target}/{spec.name}"
+
+    return [lambda s=s: add(s) for s in ledger.MAIN_TABLES]
+
+
+def read_dimension(spark: SparkSession, rows: DataFrame, target: str, name: str) -> DataFrame:
+    """One of the ledger's tables of keys; ``rows`` are ledger rows, whose types it has."""
+    spec = next(s for s in ledger.MAIN_TABLES if s.name == name)
+    return store.read_batches(spark, f"{target}/{name}", ledger.first_per_key(rows, spec.keys, spec.values).schema)
 
 
 def load_main_ledger(spark: SparkSession, queue: DataFrame, pages: DataFrame, target: str) -> LoadResult:
@@ -216,12 +229,11 @@ def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects:
     try:
         queue = queue_to_run(spark, queue, target)
         load = wage.load_pending_wages(queue, pages, materialize=store.checkpoint)
-        rows, paths = write_wage_load(spark, load, target)
+        rows, _ = write_wage_load(spark, load, target)
         copies = publish.publish(objects.where(is_run_log()).select("object_key", "content"), [f"{target}/archive"], publish.snapshot_name(run_ts))
         for copy in copies.where(~F.col("ok")).collect():  # one row per target
             raise_alert(spark, target, RUN_FAILED_CODE, {"traceback": f"run log not archived: {copy['target']}/{copy['name']}"}, run_ts)
-        banks = spark.read.parquet(paths["banks"])
-        accounts = spark.read.parquet(paths["accounts"])
+        banks, accounts = (read_dimension(spark, rows, target, name) for name in ("banks", "accounts"))
         export = export_transactions(rows, banks, accounts, run_ts.date(), export_days)
         csv_sink.write_csv(export, f"{target}/exports/transactions_{stamp}")
         advanced = tracking.queue_after_run(queue, rows, tracking.current_overviews(pages))

@@ -66,13 +66,6 @@ def _target(spark, root) -> str:
     return store_root(spark, root)
 
 
-def material_rows_job(spark, root) -> DataFrame:
-    """Kept material rows (nothing written)."""
-    pages, seeds = _inputs(spark, root)
-    rows, _ = material_load(pages, seeds)
-    return rows.select(*MATERIAL_LOAD_COLUMNS).withColumn("row_idx", F.col("row_idx").cast("int"))
-
-
 def material_payments_load(spark, root) -> DataFrame:
     """Load material rows, overwrite the material CSV and the rejects; return the rows."""
     pages, seeds = _inputs(spark, root)

@@ -14,11 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payledger.functions.parse import amount
+from payledger.functions.text import strip
 from payledger.functions.time import utc_date
 from payledger.operators import extract, ledger, queue as queue_ops, validate
 from payledger.plans import discovery, ledger_load, tracking, wage
 from payledger.sinks import store
-from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
+from payledger.sources.tables import pages as read_pages, queue as read_queue
 
 # Alert of the message catalogue for a stage at which no order was found.
 EMPTY_STAGE_CODE = "2"
@@ -29,19 +31,21 @@ def page_outcomes(with_overview: DataFrame) -> DataFrame:
     """What the wage load makes of each parsed status page.
 
     Columns: ``page_id, url, fetched_at, reason`` (why its overview is rejected),
-    ``fto_type, kept, rejected`` (payment rows that pass validation or not).
+    ``fto_type, kept, rejected`` (payment rows that pass validation or not),
+    ``undecided`` (kept rows that the bank has neither processed nor rejected) and
+    ``undecided_due``, their amount.
     """
     cells = [F.try_element_at(F.col("r.cells"), F.lit(pos)).alias(name) for name, pos in extract.WAGE_CELLS
-             if name in ("block_name", "transact_date", "processed_date")]
+             if name in ("block_name", "transact_date", "processed_date", "status", "credit_amt_due")]
     rows = with_overview.select("page_id", "url", "fetched_at", "overview_reason", "ov_fto_type",
                                 F.explode_outer("wage_table_rows").alias("r"))
     checked = validate.validate_wage(rows.select("*", *cells))
-    is_row = F.col("r").isNotNull()
-    return checked.groupBy("page_id", "url", "fetched_at", F.col("overview_reason"), F.col("ov_fto_type")).agg(
-        F.count_if(is_row & F.col("reason").isNull()).alias("kept"),
-        F.count_if(is_row & F.col("reason").isNotNull()).alias("rejected")).select(
-        "page_id", "url", "fetched_at", F.col("overview_reason").alias("reason"), F.col("ov_fto_type").alias("fto_type"),
-        "kept", "rejected")
+    kept = F.col("r").isNotNull() & F.col("reason").isNull()
+    undecided = kept & ~F.coalesce(F.lower(strip("status")).isin("processed", "rejected"), F.lit(False))
+    return checked.groupBy("page_id", "url", "fetched_at", F.col("overview_reason"), F.col("ov_fto_type").alias("fto_type")).agg(
+        F.count_if(kept).alias("kept"), F.count_if(F.col("r").isNotNull() & F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(undecided).alias("undecided"), F.sum(F.when(undecided, amount("credit_amt_due"))).alias("undecided_due")
+    ).withColumnRenamed("overview_reason", "reason")
 
 
 def wage_load_summary(queue: DataFrame, pages: DataFrame) -> DataFrame:
@@ -150,6 +154,36 @@ def stage_queue_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, sta
     return spark.read.parquet(store.write_version(after, f"{target}/stage_queue"))
 
 
+# ---------------------------------------------------------------------------
+# What to fetch next
+# ---------------------------------------------------------------------------
+
+def refetch_plan(orders: DataFrame, pages: DataFrame) -> DataFrame:
+    """The status pages to fetch next, with the first reason that applies.
+
+    ``missing``: never fetched; ``unreadable``: its overview can't be read; ``empty``:
+    it has no payment row; ``undecided``: the bank has still to decide on some
+    payments. Orders whose payments are all decided, and readable ones of type
+    exactly Material, need no fetch. ``orders`` has a column ``fto_no``.
+    """
+    numbers = orders.select(strip("fto_no").alias("fto_no")).where("fto_no != ''").distinct()
+    wanted = wage.detail_urls(numbers.withColumn("done", F.lit(0)))
+    found = page_outcomes(wage.parsed_status(wage.pages_of(pages, wage.winning_fetches(pages, wanted))))
+    material = F.col("reason").isNull() & F.col("fto_type").eqNullSafe("Material")
+    why = (F.when(F.col("page_id").isNull(), "missing").when(F.col("reason").isNotNull(), "unreadable")
+           .when(material, None).when(F.col("kept") == 0, "empty").when(F.col("undecided") > 0, "undecided"))
+    return (wanted.join(found, "url", "left").select(
+        "fto_no", "url", why.alias("reason"), F.col("fetched_at").alias("last_fetch"), F.coalesce("undecided", F.lit(0)).alias("undecided"),
+        F.col("undecided_due").cast("decimal(28,2)").alias("amount")).where("reason is not null"))
+
+
+def as_seed_files(urls: DataFrame, name: str, per_file: int = 10_000) -> DataFrame:
+    """Urls as seed files: JSON arrays of about ``per_file`` urls each."""
+    files = urls.count() // per_file + 1
+    dealt = urls.groupBy(F.pmod(F.xxhash64("url"), F.lit(files)).alias("file_id")).agg(F.to_json(F.sort_array(F.collect_list("url"))).alias("content"))
+    return dealt.select("file_id", F.format_string(name + "_%05d.json", "file_id").alias("file_name"), F.lit("json").alias("format"), "content")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of stored tables
 # ---------------------------------------------------------------------------
@@ -165,4 +199,14 @@ def replay_daily_runs(spark, root) -> DataFrame:
 
 def stage_queue_run_job(spark, root) -> DataFrame:
     return stage_queue_run(spark, read_queue(spark, root), read_pages(spark, root),
-                           read_table(spark, root, "fto_stages").select("stage", "run_order"), ledger_load.store_root(spark, root))
+                           discovery.stages_table(spark, root), ledger_load.store_root(spark, root))
+
+
+def refetch_plan_job(spark, root) -> DataFrame:
+    """The fetch plan for all queued and listed orders; its urls are also written as seed files."""
+    pages, stages = read_pages(spark, root), discovery.stages_table(spark, root)
+    orders = read_queue(spark, root).select("fto_no").unionByName(discovery.kept_index(pages, stages).select("fto_no"))
+    target = ledger_load.store_root(spark, root)
+    plan = spark.read.parquet(store.write_version(refetch_plan(orders, pages), f"{target}/refetch_plan"))
+    store.write_version(as_seed_files(plan.select("url"), "refetch"), f"{target}/refetch_seeds")
+    return plan

@@ -14,6 +14,7 @@ replaces only that batch's partition, so replaying a batch changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -98,13 +99,23 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(table)
 
 
-def append_new(rows: DataFrame, table: str, keys: list[str]) -> None:
+def append_new(rows: DataFrame, table: str, keys: Sequence[str], batch_id: str | None = None) -> None:
     """Append the rows whose keys aren't stored yet, as a batch of its own.
 
-    Loading the same rows again, or again after a failure, adds nothing twice.
+    Loading the same rows again, or again after a failure, adds nothing twice;
+    a repeated ``batch_id`` replaces what it wrote before. Of the stored rows only
+    the keys are read, and only from files that reach into the range of the new
+    ones' first key. ``rows`` should be written or checkpointed, as they are read twice.
     """
-    stored = read_batches(rows.sparkSession, table, rows.schema).select(*keys).distinct()
-    write_batch(rows.join(stored, keys, "left_anti").select(*rows.columns), table, uuid.uuid4().hex)
+    from pyspark.sql import functions as F
+
+    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    if low is None:
+        return
+    batch_id = batch_id or uuid.uuid4().hex
+    stored = read_batches(rows.sparkSession, table, T.StructType(list(rows.schema) + [T.StructField("batch_id", T.StringType())]))
+    near = stored.where((F.col("batch_id") != batch_id) & F.col(keys[0]).between(F.lit(low), F.lit(high))).select(*keys)
+    write_batch(rows.join(near, list(keys), "left_anti").select(*rows.columns), table, batch_id)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
     "fto_pages", "fto_queue", "seed_files", "stored_objects", "alert_events",
-    "enrolments", "alert_templates", "fto_stages", "block_directory",
+    "enrolments", "alert_templates", "fto_stages", "block_directory", "call_scripts",
 )
 
 

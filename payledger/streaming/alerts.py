@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.plans import alerts
+from payledger.sinks import store
 
 OUTPUT_COLUMNS = ("event_id", "code", "subject", "body", "ok")
 
@@ -43,7 +44,8 @@ def render_stream(spark: SparkSession, events_path: str, templates: DataFrame, t
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
+    rendered = alerts.render(spark.createDataFrame([], schema), templates).select(*OUTPUT_COLUMNS)
+    return store.read_batches(spark, target, rendered.schema).select(*OUTPUT_COLUMNS)  # without events there is no file
 
 
 def stream_render_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payledger.functions.time import utc_date
+from payledger.sinks import store
 
 
 def process_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -38,7 +40,8 @@ def arrivals_stream(spark: SparkSession, pages_path: str, target: str, checkpoin
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return daily_counts(spark.read.parquet(target))
+    keys = T.StructType([T.StructField("fetch_day", T.DateType()), schema["page_id"], schema["url"]])
+    return daily_counts(store.read_batches(spark, target, keys))  # without pages there is no file to take a schema from
 
 
 def stream_page_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -51,13 +51,13 @@ def test_every_person_stays_with_or_without_payments(people, payments):
 
 
 def test_call_scripts_sum_up_the_window(people, payments):
-    scripts = enrolment.call_scripts(enrolment.people_with_payments(people, payments), people).collect()
-    text = {(r.person_id, r.script_type): r.script for r in scripts}
-    assert len(scripts) == len(text) == 4
-    assert text[1, "dynamic"] == ("2 payments totalling 150.00 rupees were recorded in the last seven days; "
-                                  "1 were rejected. The latest status is Processed.")
-    assert text[2, "dynamic"].startswith("No payment")
-    assert text[2, "static"].endswith("(not recorded).")
+    wording = people.sparkSession.createDataFrame([
+        ("welcome", "Hello {name}."), ("processed", "{count} paid, {amount} in total."), ("rejected", "{name}: {count} sent back, {amount}."),
+        ("none", "Nothing for {name}.")], "situation string, wording string")
+    scripts = enrolment.call_scripts(enrolment.people_with_payments(people, payments), people, wording).collect()
+    assert sorted((r.person_id, r.script_type, r.script) for r in scripts) == [
+        (1, "dynamic", "1 paid, 100.00 in total."), (1, "dynamic", "Asha: 1 sent back, 50.00."), (1, "static", "Hello Asha."),
+        (2, "dynamic", "Nothing for Binu."), (2, "static", "Hello Binu.")]
 
 
 def reference(n):

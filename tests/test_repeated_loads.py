@@ -72,7 +72,7 @@ def test_stream_whose_first_batch_has_no_payment(spark, pages, scratch):
     got = ingest.ingest_pages(spark, source + "/*", wanted, f"{scratch}/ledger", f"{scratch}/ck", 1)
     assert sorted(r.transact_ref_no for r in got.collect()) == ["R0a", "R0b", "R1a", "R1b"]
     for table, rows in (("transactions", 4), ("banks", 1), ("wage_lists", 1), ("accounts", 1)):
-        assert spark.read.parquet(store.current_path(spark, f"{scratch}/ledger/{table}")).count() == rows
+        assert spark.read.parquet(f"{scratch}/ledger/{table}").count() == rows
     state = spark.read.parquet(store.current_path(spark, f"{scratch}/ledger/queue")).collect()
     assert sorted(map(tuple, state)) == [(ORDERS[0], 1, "Wage"), (ORDERS[1], 1, "Wage"), (ORDERS[2], 1, "Material")]
 

@@ -37,9 +37,12 @@ def test_incremental_ingest_equals_batch_and_survives_restart_and_replay(spark,
     assert _key(again.collect()) == expected
     # Replay batch 0 with its own input (the first two files, two files per trigger).
     batch = spark.read.parquet(f"{scratch}/pages/part001", f"{scratch}/pages/part002")
-    ingest.process_batch(spark, batch, 0, wage.detail_urls(queue).select("url"), target)
-    assert _key(ingest.current_ledger(spark, target).transform(wage.ledger_columns).collect()) == expected
-    advanced = ingest.current_queue(spark, queue, target)
+    stream = ingest.PageIngest(spark, queue, target)
+    stored = spark.read.parquet(f"{target}/transactions").count()
+    stream.process_batch(batch, 0)
+    assert spark.read.parquet(f"{target}/transactions").count() == stored
+    assert _key(stream.current_ledger().transform(wage.ledger_columns).collect()) == expected
+    advanced = stream.current_queue()
     load = wage.load_pending_wages(queue, pages)
     want_queue = queue_ops.mark_done(queue_ops.update_fto_type(queue, load.overview), load.rows.select("fto_no"))
     assert sorted(map(tuple, advanced.collect()), key=repr) == sorted(map(tuple, want_queue.collect()), key=repr)
