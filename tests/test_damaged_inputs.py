@@ -28,6 +28,13 @@ def test_csv_line_with_empty_first_field(spark):
     assert sorted(map(tuple, scan_url_csv(seeds).collect())) == [(1, 2, "x"), (1, 3, "z"), (1, 5, "")]
 
 
+def test_csv_fields_of_a_megabyte(spark):
+    long = ["x" * 1_000_000, 'say ""hi"", ' * 80_000]
+    text = "sr,url,name\n" + "\n".join(f'{i},"{field}",b' for i, field in enumerate(long)) + "\n" + "y" * 1_000_000 + ",u,"
+    seeds = spark.createDataFrame([(1, "f", "csv", text)], "file_id long, file_name string, format string, content string")
+    assert [r.url for r in scan_url_csv(seeds).orderBy("line_no").collect()] == [long[0], long[1].replace('""', '"'), "u"]
+
+
 def test_json_lists_and_reasons(spark):
     texts = ['["a", 1, null, "b"]', '["a", "b', '{"a": 1}', "", " [ ] "]
     seeds = spark.createDataFrame([(i, "f", "json", t) for i, t in enumerate(texts)],

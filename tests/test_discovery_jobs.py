@@ -1,5 +1,6 @@
 """Stage discovery and link following over stored pages. All pages, orders and districts are made up."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -84,6 +85,37 @@ def test_order_links_are_made_absolute(spark, root):
     assert rows_of(found.groupBy("page_id").count(), "page_id", "count") == [(2, 3), (4, 1)]
 
 
+def seed_file(spark, *urls):
+    return spark.createDataFrame([(1, "a.json", "json", json.dumps(urls))], "file_id long, file_name string, format string, content string")
+
+
+def test_links_name_pages_without_their_digest_but_lists_exactly(spark, monkeypatch):
+    monkeypatch.setattr(branch, "LEVELS_TOGETHER", 2)
+    seed, other_list = LIST.format("sb") + "&Digest=a", LIST.format("pb") + "&Digest={}"
+    detail = "fto_trasction_dtl.aspx?n={}&Digest={}&flg=W"
+    chain = [(10 + n, PORTAL_BASE + detail.format(n, "stored"), table((detail.format(n + 1, "link"), "next")), JAN_1, "s1") for n in range(6)]
+    pages = spark.createDataFrame([
+        (1, seed, table((detail.format(0, "x"), "1"), (other_list.format("link").removeprefix(PORTAL_BASE), "2")), JAN_1, "s1"),
+        (2, other_list.format("stored"), table((detail.format(0, "y"), "1")), JAN_1, "s1"),
+        (3, PORTAL_BASE + detail.format(0, "again"), "<table></table>", JAN_2, "s1"), *chain], PAGES)
+    reached = branch.crawl_closure(spark, pages, seed_file(spark, seed, LIST.format("sb")))
+    assert rows_of(reached, "level", "page_id") == [(0, 1), (1, 10), (1, 3), (2, 11), (3, 12), (4, 13), (5, 14), (6, 15)]
+
+
+def test_frontier_holds_each_unseen_url_once_with_its_first_text(spark, scratch):
+    monday = datetime(2021, 3, 1)
+    detail = "fto_trasction_dtl.aspx?n={}&Digest={}"
+    one, two = LIST.format("sb"), LIST.format("pb")
+    spark.createDataFrame([
+        (5, one, table((detail.format(1, "b"), ""), (detail.format(2, "b"), "")), monday, "s1"),
+        (4, two, table((detail.format(3, "z"), ""), (detail.format(1, "z"), ""), (detail.format(1, "a"), "")), monday, "s1"),
+        (1, PORTAL_BASE + detail.format(2, "old"), "", JAN_1, "s1"), (2, PORTAL_BASE + detail.format(3, "new"), "", monday, "s1")],
+        PAGES).write.parquet(f"{scratch}/fto_pages.parquet")
+    seed_file(spark, one, two).write.parquet(f"{scratch}/seed_files.parquet")
+    assert rows_of(branch.dedup_frontier_job(spark, scratch), "url", "first_page_id") == [
+        (PORTAL_BASE + detail.format(1, "z"), 4), (PORTAL_BASE + detail.format(3, "z"), 4)]
+
+
 def test_closure_reaches_pages_level_by_level_and_ends_at_a_cycle(spark):
     seed, near, far, apart = (PORTAL_BASE + name for name in ("seed.aspx", "near.aspx", "far.aspx", "apart.aspx"))
     pages = spark.createDataFrame([
