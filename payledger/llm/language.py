@@ -10,7 +10,6 @@ rejected is chosen on the same examples.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +23,16 @@ from payledger.sources.tables import read_table
 BUCKET_BITS = 15
 DIMENSIONS = 16
 STEP_BYTES = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes other than letters become spaces, letters lower case.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numbers such as ² and Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 def subwords(text: str) -> Iterator[np.ndarray]:
     """Table rows of a text's byte runs, a bounded number at a time; runs of spaces are left out."""
     raw = b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(LOWER).split()) + b" "
@@ -77,7 +80,7 @@ class LanguageModel:
         self.reject_below = float(scores[order][good[-1]]) if len(good) else 1.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         total, seen = np.zeros(DIMENSIONS), 0
         for rows in subwords(text):
@@ -96,7 +99,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 def fit_language(documents: DataFrame, folds: int = 4, held_out: int = 2, per_language: int = 400) -> LanguageModel:
     """Fit on about ``per_language`` documents of each known language outside the held-out fold.
 
-    At most the 200 commonest languages are learned. The driver gets row
+    Where there are very many languages, each gets fewer. The driver gets row
     numbers and counts of the sampled texts, never the texts. Texts without a
     letter teach nothing.
     """
@@ -107,7 +110,7 @@ def fit_language(documents: DataFrame, folds: int = 4, held_out: int = 2, per_la
         found = []
         for text in texts.to_pylist():
             total = np.zeros(1 << BUCKET_BITS, np.int64)
-            for rows in subwords(text) if LETTER.search(text) else ():
+            for rows in subwords(text) if has_letter(text) else ():
                 total += np.bincount(rows, minlength=len(total))
             rows = np.flatnonzero(total)
             found.append({"rows": rows.astype(np.uint16).tobytes(), "counts": total[rows].astype(np.uint32).tobytes()})

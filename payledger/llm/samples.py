@@ -5,8 +5,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-HASH_STEPS = 1_000_000
+#: Ids fall evenly on so many places, enough to pick single rows of a class of any size.
+PLACES = 1 << 62
+#: A sample has about this many rows at most, of so many classes; no corpus has more languages.
+MOST_ROWS, MOST_CLASSES = 80_000, 10_000
 
 
 def fold_of(doc_id: str | Column, folds: int) -> Column:
@@ -15,23 +19,28 @@ def fold_of(doc_id: str | Column, folds: int) -> Column:
     return F.pmod(F.crc32(column.cast("string")), F.lit(folds))
 
 
-def sample_per_class(rows: DataFrame, id_col: str, class_col: str, per_class: int, most_classes: int = 200) -> DataFrame:
+def places_of(count: int, wanted: int) -> int:
+    """On how many places a row has to fall so that about ``wanted`` of ``count`` do."""
+    return PLACES * min(wanted, count) // count
+
+
+def sample_per_class(rows: DataFrame, id_col: str, class_col: str, per_class: int) -> DataFrame:
     """About ``per_class`` ids of each class, chosen by a hash of the id.
 
     Rows with a null id or class are left out, repeated rows count once. A
-    class with fewer rows is taken whole. Only the ``most_classes`` commonest
-    classes are used, so the sample has a bound that doesn't grow with the
-    input and may be broadcast. Column ``weight`` says how many rows of the
-    class a chosen one stands for.
+    class with fewer rows is taken whole. Many classes share ``MOST_ROWS``
+    evenly, so the sample has a bound that doesn't grow with the input and may
+    be broadcast. Column ``weight`` says how many rows of the class a chosen one
+    stands for.
     """
     known = rows.select(id_col, class_col).dropna().dropDuplicates()
-    counts = known.groupBy(class_col).count().orderBy(F.desc("count"), class_col).limit(most_classes).collect()
-    chosen = F.lit(0)
-    for row in counts:
-        share = min(HASH_STEPS, HASH_STEPS * per_class // row["count"])
-        chosen = F.when(F.col(class_col) == F.lit(row[class_col]), F.lit(share)).otherwise(chosen)
-    return (known.withColumn("weight", F.lit(float(HASH_STEPS)) / F.greatest(chosen, F.lit(1)))
-            .filter(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(HASH_STEPS)) < chosen))
+    counts = known.groupBy(class_col).count().orderBy(F.desc("count"), class_col).limit(MOST_CLASSES).collect()
+    wanted = min(per_class, MOST_ROWS // max(len(counts), 1))
+    shares = rows.sparkSession.createDataFrame([(r[class_col], places_of(r["count"], wanted)) for r in counts],
+                                               StructType([known.schema[class_col], StructField("places", LongType())]))
+    place = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(PLACES))
+    return (known.join(F.broadcast(shares), class_col).filter(place < F.col("places"))
+            .select(id_col, class_col, (F.lit(float(PLACES)) / F.col("places")).alias("weight")))
 
 
 def training_texts(documents: DataFrame, labels: DataFrame, label_col: str, folds: int, held_out: int,

@@ -126,7 +126,7 @@ class ToxicityModel:
         raw = np.array([[self.index.votes(c)[0]] for _, c, *_ in kept_out]).reshape(-1, 1)
         self.calibration = fit_logistic(raw, *(np.array([e[i] for e in kept_out], float) for i in (2, 3)))
         self.plain = None
-        self.plain = self.score({0: 1})  # the result of every text without separating words
+        self.plain = self.score({0: 1})[0], []  # texts without separating words are all alike: one score, no evidence
 
     def count(self, text: str) -> dict[int, int]:
         words = WORD.findall(text.lower())
@@ -170,7 +170,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 3, held_o
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str = "text"):
-    """Column expression: score (0 to 1) and up to three nearest examples of a text column; null counts as empty."""
+    """Column expression: score (0 to 1) and up to three nearest examples of a text column; null counts as empty.
+
+    A text without any of the model's words is not searched for: it gets the
+    score of such texts and no examples.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(RESULT)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payledger.llm import language, quality, toxicity
+from payledger.llm import language, quality, samples, toxicity
 
 DOCS = "doc_id long, text string, lang string, score string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -27,7 +27,7 @@ def corpus(spark):
             lines = [line.upper().replace(" ", "### ") for line in lines]
         rows.append((i, "\n".join(lines), lang, "kept"))
         labels.append((i, int(i % 4 != 1), int(i % 5 == 0)))
-    rows += [(900, None, None, None), (901, "", "en", None), (902, "123 !?", "de", None), (903, "a\n" * 3000, None, None), (3, rows[3][1], "de", "kept")]
+    rows += [(900, None, None, None), (901, "", "en", None), (902, "5² ½ Ⅷ !?", "de", None), (903, "a\n" * 3000, None, None), (3, rows[3][1], "de", "kept")]
     labels += [(900, 1, None), (7777, 1, 1), (3, 1, 0), (None, 0, 1)]
     return spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, LABELS)
 
@@ -38,7 +38,22 @@ def test_toxicity_scores_part_the_classes(spark, corpus):
     got = {r.doc_id: r.t for r in docs.select("doc_id", toxicity.toxicity_of(spark, model).alias("t")).collect()}
     assert [i for i in range(240) if got[i].score >= 0.7] == list(range(0, 240, 5))
     assert got[900].score == got[901].score < 0.7
-    assert got[0].neighbours[0].toxic_share > 0.5 > got[1].neighbours[0].toxic_share
+    assert got[0].neighbours[0].toxic_share > 0.5 and got[1].neighbours == []
+
+
+def test_long_text_with_one_insult_among_clean_words(spark, corpus):
+    docs, labels = corpus
+    model = toxicity.fit_toxicity(docs, labels)
+    assert model.score(model.count("river " * 200_000 + "zorgon"))[0] < 0.7 <= model.score(model.count("you zorgon blatherer"))[0]
+
+
+def test_every_class_is_sampled(spark):
+    assert samples.places_of(10 ** 13, 5) > 0
+    rows = spark.range(3000).selectExpr("id as doc_id", "if(id < 2000, 'common', concat('rare', id % 300)) as lang")
+    found = samples.sample_per_class(rows.union(rows.limit(9)), "doc_id", "lang", 50).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight")).collect()
+    assert len(found) == 301
+    assert all(25 < r.n < 90 and 1000 < r.weight < 3500 if r.lang == "common" else r.n == r.weight for r in found)
 
 
 def test_nearest_examples_equal_a_full_search():
