@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from payledger.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-VERSION = re.compile(r"(?:(?:either|version|v) )*\bv?(\d\d?(?: \d\d?)?)\b")
+#: Up to two numbers; 1 to 31 before a month and a year is a day.
+VERSION = re.compile(r"(?:(?:either|version|v) )*\bv?(\d\d?(?: (?!(?:[1-9]|[12]\d|3[01]) [a-z]+ \d{4})\d\d?)?)\b")
 LEAST_COVERAGE = 0.8
 #: Creative Commons licences and the ways their names are spelled.
 CREATIVE_COMMONS = {
@@ -34,10 +35,11 @@ CREATIVE_COMMONS = {
 }
 #: Short notices by SPDX family; the version, where a notice has one, is read from the document.
 NOTICES = {
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License",
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "or the MIT License", "and the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"],
-    "Apache": ["Licensed under the Apache License, Version"],
+    "Apache": ["Licensed under the Apache License, Version", "or the Apache License, Version", "and the Apache License, Version",
+               "Apache License Version January http www apache org licenses Terms and Conditions for Use, Reproduction, and Distribution"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
@@ -64,6 +66,10 @@ NOTICES = {
            *(f"This work is licensed under a Creative Commons Attribution{kind} License" for kind in kinds)]
     for name, kinds in CREATIVE_COMMONS.items()
 }
+for name, kind in {"GPL": "", "LGPL": "Lesser ", "AGPL": "Affero "}.items():  # the head of the full text
+    NOTICES[name].append(f"GNU {kind}General Public License Version June Copyright Free Software Foundation Inc")
+#: Licences without a version: numbers after their notices belong to the text.
+UNVERSIONED = frozenset(["MIT", "BSD", "ISC", "Unlicense", "Zlib"])
 #: Words that tell licences of like wording apart: a passage must have the same of them as the notice.
 TELLING = frozenset("""affero alike apache boost cc0 commercial derivative eclipse isc lesser mit mozilla nc nd
 noncommercial noderivatives noderivs sa sharealike""".split())
@@ -157,7 +163,8 @@ class NoticeScanner:
             if any(first <= b and a <= last for a, b in taken):
                 continue
             taken.append((first, last))
-            version = version_in(words[first:last + 1]) or version_in(words[last + 1:last + 6], at_start=True)
+            version = None if name in UNVERSIONED else (
+                version_in(words[first:last + 1]) or version_in(words[last + 1:last + 6], at_start=True))
             best.setdefault((name, version), {"licence": name, "coverage": coverage, "first_word": first, "version": version})
         versioned = {name for name, version in best if version}
         return sorted((f for (name, version), f in best.items() if version or name not in versioned),
