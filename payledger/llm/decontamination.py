@@ -28,12 +28,16 @@ WINDOW = 8
 SHORTEST = 5
 LEAST_COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
-TOKEN = re.compile(r"\d+(?:[.,]\d+)*|\w+|[%$€£°]|[.!?\n]")
+#: Scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters. Each character is a word.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|[^\W{UNSPACED}]+|[%$€£°]|[.!?\n。！？]|[{UNSPACED}]")
+MARKS = frozenset(".!?\n。！？")
 #: Units of measure and money that may follow or precede a number.
 UNITS = frozenset("""% $ € £ ° mm cm m km g kg t mg l ml s min h kb mb gb inch inches foot feet yard yards mile miles
 ounce ounces pound pounds gram grams kilogram kilograms ton tons liter liters litre litres meter meters metre metres
 kilometer kilometers second seconds minute minutes hour hours day days week weeks month months year years dollar
 dollars euro euros cent cents percent degree degrees""".split())
+MARK_CODES = np.array(sorted(map(ord, MARKS)), np.uint32)
 NUMBER, UNIT, NAME, FIRST_WORD = 1, 2, 3, 4
 POWERS = np.cumprod(np.full(WINDOW, 6364136223846793005, np.uint64))
 FOUND = "array<struct<item_id:string,coverage:double,same_words:boolean>>"
@@ -63,6 +67,11 @@ class TemplateIndex:
                 bare = np.flatnonzero(self.spans(names >= FIRST_WORD, length) == 0).tolist()
                 if bare:
                     self.bare[item] = [(p, names[p:p + length].tobytes()) for p in bare]
+        # Items too short for windows count where they are a whole line.
+        self.short = defaultdict(list)
+        for item, words in enumerate(self.words):
+            if 0 < len(words) < SHORTEST:
+                self.short[tuple(words)].append(item)
         self.tables = {}
         for kind, rows in tables.items():
             rows.sort()
@@ -83,7 +92,7 @@ class TemplateIndex:
         tokens, lower = self.split(text)
         initials = np.frombuffer("".join([t[0] for t in tokens]).encode("utf-32-le", "surrogatepass"), np.uint32)
         capital = initials != np.frombuffer("".join([t[0] for t in lower]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        mark = (initials == ord(".")) | (initials == ord("\n")) | (initials == ord("?")) | (initials == ord("!"))
+        mark = np.isin(initials, MARK_CODES) if len(initials) else np.zeros(0, bool)
         literal = np.fromiter(map(self.codes.get, lower, repeat(0)), np.int64, len(lower))
         number = (initials >= 48) & (initials <= 57)
         beside = np.zeros(len(tokens), bool)
@@ -141,8 +150,16 @@ class TemplateIndex:
                 else:
                     copied[item].update(starts)
                 covered[item].update(starts)
-        return [{"item_id": self.names[i], "coverage": len(p) / self.windows[i], "same_words": copied[i] == p}
-                for i, p in sorted(covered.items()) if len(p) >= LEAST_COVERAGE * self.windows[i]]
+        found = {i: (len(p) / self.windows[i], copied[i] == p) for i, p in covered.items() if len(p) >= LEAST_COVERAGE * self.windows[i]}
+        return [{"item_id": self.names[i], "coverage": coverage, "same_words": same}
+                for i, (coverage, same) in sorted({**found, **dict.fromkeys(self.whole_lines(text), (1.0, True))}.items())]
+
+    def whole_lines(self, text: str) -> list[int]:
+        """The short items that are a line of the text, whatever its marks and case."""
+        if not self.short:
+            return []
+        lines = (tuple(w for w in self.split(line)[1] if w not in MARKS) for line in text.split("\n"))
+        return [item for line in lines for item in self.short.get(line, ())]
 
     def fitting(self, item: int, distance: int, starts: set[int], named: set[int], length: int, words: list[str],
                 template: np.ndarray, names: np.ndarray) -> set[int]:
@@ -202,8 +219,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id, item_id, coverage, same_words``, one row per pair.
 
     ``same_words`` is false where numbers, units or names were exchanged.
-    Items of fewer than five words are too short to tell from chance and are
-    never found.
+    Items of fewer than five words count only where they are a whole line.
     """
     documents = read_table(spark, root, "documents")
     found = None

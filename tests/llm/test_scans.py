@@ -21,11 +21,27 @@ def test_questions_with_other_values(spark):
     index, = decontamination.benchmark_blocks(bench)
     found = {r.doc_id: [(f.item_id, f.same_words) for f in r.hits] for r in docs.select("doc_id", decontamination.leaks_of(spark, index).alias("hits")).collect()}
     assert found[1] == found[3] == [("q", True)] and found[2] == [("q", False)]
-    assert not any(found[i] for i in (5, 6, 7, 8))
-    assert {5, 6, 7, 8} <= {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()}
+    assert found[8] == [("short", True)] and not any(found[i] for i in (5, 6, 7))
+    assert {5, 6, 7} <= {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()}
     assert decontamination.without_leaks(docs, bench.where("false")).count() == len(texts)
 
 
+def test_questions_without_spaces_and_short_ones():
+    chinese = "小明有三个苹果。他又买了五个，现在一共有几个苹果？"
+    thai = "แม่มีส้มกี่ผลในตะกร้าใบใหญ่"
+    index = decontamination.TemplateIndex([("zh", chinese), ("th", thai), ("short", "What is rain?"), ("marks", "?!")])
+    found = lambda text: [(f["item_id"], f["same_words"]) for f in index.search(text)]
+    assert found(f"练习：{chinese}请回答。") == [("zh", True)]
+    assert found(f"ถาม {thai} ครับ") == [("th", True)]
+    assert found("Notes\nwhat is rain\nmore") == [("short", True)]
+    assert not found("Tell me what is rain and what is snow.") and not found("小明有一个问题。") and not found("?!")
+
+
+def test_long_text_of_questions_and_noise():
+    index = decontamination.TemplateIndex([("q", QUESTION)])
+    assert [f["item_id"] for f in index.search("noise and more of it " * 50_000 + QUESTION + " end" * 100_000)] == ["q"]
+
+
 def test_one_value_can_not_stand_for_two():
     index = decontamination.TemplateIndex([("q", "we gave Ana ten red apples and then Ana gave them back to us all")])
     assert index.search("we gave Igor ten red apples and then Igor gave them back to us all")
@@ -87,6 +103,14 @@ def test_licences_of_like_wording():
         for kind in kinds:
             assert found(commons.format(kind)) == [(name, "4.0")]
     assert found("Released under the ISC License. 2020") == [("ISC", None)]
+    assert found(licences.NOTICES["BSD"][0] + ": 1. Redistributions of source code must retain the above") == [("BSD", None)]
+    both = [("Apache", "2.0"), ("MIT", None)]
+    assert found("Licensed under either the MIT License or the Apache License, Version 2.0, at your option.") == both
+    assert found("Licensed under the Apache License, Version 2.0 or the MIT License.") == both
+    assert found("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nCopyright (C) 2007 Free Software Foundation, Inc. <http://fsf.org/>") == [("GPL", "3")]
+    assert found("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.") == [("GPL", "2")]
+    assert found("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\nTERMS AND CONDITIONS FOR USE, "
+                 "REPRODUCTION, AND DISTRIBUTION\n1. Definitions.") == [("Apache", "2.0")]
     assert found("Licensed under CC0 1.0.") == [("CC0", "1.0")]
     assert found("This program and the accompanying materials are made available under the terms of the Eclipse Public "
                  "License v2.0 which accompanies this distribution") == [("EPL", "2.0")]
