@@ -13,13 +13,13 @@ from payledger.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score below 0.7."""
+    """Documents with a toxicity score below 0.7; null texts count as empty, and empty ones get the score of harmless words."""
     model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.filter(toxicity.toxicity_of(spark, model)["score"] < 0.7)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a quality score of at least 0.3."""
+    """Documents with a quality score of at least 0.3; null texts count as empty, and what those score depends on the labels."""
     model = quality.fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.filter(quality.quality_of(spark, model)["score"] >= 0.3)
 
@@ -31,12 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
+    """Documents that hold no benchmark question; null and empty texts hold none."""
     return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of at most 4,096 tokens."""
+    """Pieces of documents in sequences of at most 4,096 tokens; a null or empty text is its end id alone."""
     return packing.pack_documents(docs)
 
 

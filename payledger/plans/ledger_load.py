@@ -236,7 +236,7 @@ def daily_run(spark: SparkSession, queue: DataFrame, pages: DataFrame, objects:
         banks, accounts = (read_dimension(spark, rows, target, name) for name in ("banks", "accounts"))
         export = export_transactions(rows, banks, accounts, run_ts.date(), export_days)
         csv_sink.write_csv(export, f"{target}/exports/transactions_{stamp}")
-        advanced = tracking.queue_after_run(queue, rows, tracking.current_overviews(pages))
+        advanced = tracking.queue_after_run(queue, rows, tracking.recorded_overviews(pages, f"{target}/overviews"))
         return spark.read.parquet(store.write_version(advanced, f"{target}/queue"))
     except Exception:
         raise_alert(spark, target, RUN_FAILED_CODE, {"traceback": traceback.format_exc()}, run_ts)

@@ -7,16 +7,35 @@ from pyspark.sql import functions as F
 
 from payledger.functions.parse import capture, dmy_date
 from payledger.operators import queue as queue_ops
+from payledger.operators.pages import is_status
 from payledger.plans import discovery, wage
 from payledger.sinks import store
 from payledger.sources.tables import pages as read_pages, queue as read_queue, read_table
 
+OVERVIEW_SCHEMA = "page_id long, url string, fetched_at timestamp, fto_no string, fto_type string, overview_reason string"
+
 
 def current_overviews(pages: DataFrame) -> DataFrame:
     """Parsed overviews (page_id, url, fetched_at, fto_no, fto_type) of current status pages."""
     return wage.wage_payments(wage.parsed_status(wage.current_status_pages(pages))).overview
 
 
+def recorded_overviews(pages: DataFrame, table: str) -> DataFrame:
+    """The same overviews, of which ``table`` keeps those read before: a run parses only pages that are new since.
+
+    Pages whose overview can't be read are recorded too, so they aren't tried again.
+    """
+    light = pages.where(is_status(F.col("url"))).select("url", "page_id", "fetched_at")
+    current = store.checkpoint(light.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+    schema = pages.sparkSession.createDataFrame([], OVERVIEW_SCHEMA).schema
+    known = store.read_batches(pages.sparkSession, table, schema)
+    parsed = wage.parsed_status(wage.pages_of(pages, current.join(known.select("page_id"), "page_id", "left_anti")))
+    store.append_new(store.checkpoint(parsed.select("page_id", "url", "fetched_at", F.col("ov_fto_no").alias("fto_no"),
+                                                    F.col("ov_fto_type").alias("fto_type"), "overview_reason")), table, ["page_id"])
+    readable = store.read_batches(pages.sparkSession, table, schema).where("overview_reason is null")
+    return readable.join(current, "page_id", "left_semi").select("page_id", "url", "fetched_at", "fto_no", "fto_type")
+
+
 def update_fto_type_job(spark, root) -> DataFrame:
     """Each queue row with its type from the latest overview naming the order."""
     pages, queue = read_pages(spark, root), read_queue(spark, root)

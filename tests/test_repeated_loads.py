@@ -1,5 +1,6 @@
 """Loads that run more than once, in parts, or on days without new rows. All pages and orders are made up."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -55,7 +56,9 @@ def test_daily_run_goes_on_from_its_own_queue(spark, pages, scratch):
     assert sorted(map(tuple, first.collect())) == [(ORDERS[0], 1, "Wage"), (ORDERS[2], 1, "Material")]
     # The given queue still calls the first order pending; the run knows better.
     assert ledger_load.queue_to_run(spark, queue(spark, *ORDERS[:2]), scratch).where("done = 0").collect()[0].fto_no == ORDERS[1]
+    read = sorted(os.listdir(f"{scratch}/overviews"))
     second = ledger_load.daily_run(spark, queue(spark, *ORDERS[:2]), pages, objects, scratch)
+    assert sorted(os.listdir(f"{scratch}/overviews")) == read  # no page is read for its type twice
     assert {r.fto_no: r.done for r in second.collect()} == dict.fromkeys(ORDERS, 1)
     assert references(spark, scratch) == ["R0a", "R0b", "R1a", "R1b"]
 
