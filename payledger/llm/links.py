@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.sinks.store import checkpoint
@@ -14,6 +14,11 @@ from payledger.sinks.store import checkpoint
 BLOCK_ROWS = 512
 
 
+def rows_spread(size: Column) -> Column:
+    """How many rows ``spread`` makes of a group of this size."""
+    return size * F.ceil(size / BLOCK_ROWS)
+
+
 def spread(members: DataFrame, group: list[str], member: str) -> DataFrame:
     """Deal each group's members into blocks, and give every pair of blocks a copy of both.
 

@@ -1,8 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word 5-grams.
 
 Documents with one and the same set of 5-grams form a class and are compared
-once. MinHash bands bring classes together that may be similar. Within such a
-group, pairs are compared a few MinHash values at a time, and a pair is
+once. MinHash bands bring classes together that may be similar: groups of classes
+connected by bands are compared as a whole, or band by band where that moves fewer
+rows, as in a long chain of loosely similar texts. Within such a group, pairs are compared a few MinHash values at a time, and a pair is
 dropped as soon as the probability that it reaches the threshold, given the
 matches so far, falls below a tolerance. The exact similarity decides about
 the rest.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.llm.links import LocalGroups, connected_components, map_pairs_of_blocks, spread
+from payledger.llm.links import LocalGroups, connected_components, map_pairs_of_blocks, rows_spread, spread
 from payledger.sinks.store import checkpoint
 from payledger.sources.tables import read_table
 
@@ -155,6 +156,26 @@ def classes(documents: DataFrame) -> DataFrame:
     return own.join(first, ["one", "two"]).select("doc_id", "copy_of", "copies", "bands")
 
 
+def groups_to_compare(first: DataFrame) -> DataFrame:
+    """``doc_id, group, place``: the groups in which each of the distinct texts is compared with others.
+
+    Texts connected by shared bands are one group, named by its smallest id, with
+    ``place`` -1, unless its bands together make fewer rows to compare. Then each
+    band shared by two texts or more is a group, and ``place`` is the band's number.
+    """
+    keys = first.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
+    shared = checkpoint(keys.groupBy("band").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("size")).filter("size > 1"))
+    near = checkpoint(connected_components(keys.join(shared, "band").select("a", "b")))
+    whole = near.groupBy("component").agg(F.count(F.lit(1)).alias("size")).select("component", rows_spread(F.col("size")).alias("whole"))
+    by_band = (shared.join(near, F.col("b") == F.col("node")).groupBy("component")
+               .agg(F.sum(rows_spread(F.col("size"))).alias("by_band")))
+    loose = whole.join(by_band, "component").filter("by_band < whole").select("component")
+    together = near.join(loose, "component", "left_anti").select(F.col("node").alias("doc_id"), F.col("component").alias("group"), F.lit(-1).alias("place"))
+    apart = (first.join(near.join(loose, "component", "left_semi").select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+             .select("doc_id", F.posexplode("bands").alias("place", "group")).join(shared.select(F.col("band").alias("group")), "group", "left_semi"))
+    return together.unionByName(apart)
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, n_links, class_id, kept`` for every distinct non-null document id.
 
@@ -166,11 +187,10 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = THRESHOLD) ->
     """
     found = checkpoint(classes(documents))
     first = found.filter("doc_id = copy_of").dropDuplicates(["doc_id"])
-    keys = first.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("most")).filter("b < most").select("band", "b")
-    near = connected_components(keys.join(shared, "band").select("a", "b"))
-    members = spread(near.withColumnRenamed("node", "doc_id"), ["component"], "doc_id")
-    texts = (documents.select("doc_id", "text").join(first.select("doc_id", "copies").join(members, "doc_id").hint("shuffle_hash"), "doc_id"))
+    members = spread(groups_to_compare(first), ["group", "place"], "doc_id")
+    described = first.join(members, "doc_id").select("doc_id", "copies", "group", "place", "block", "low", "high", F.when(
+        F.col("place") > 0, F.slice("bands", F.lit(1), F.col("place"))).alias("earlier"))
+    texts = documents.select("doc_id", "text").join(described.hint("shuffle_hash"), "doc_id")
 
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         if rows.num_rows < 2:
@@ -181,15 +201,19 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = THRESHOLD) ->
         sets = [shingles(t.as_py() or b"") for t in rows.column("text").cast(pa.binary())]
         low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
         left = np.flatnonzero(block == low)
+        place = rows.column("place")[0].as_py()
+        earlier = rows.column("earlier").combine_chunks().flatten().to_numpy().reshape(len(ids), -1) if place > 0 else None
         links, groups = np.zeros(len(ids), np.int64), LocalGroups(len(ids))
         for i, others in similar_pairs(sets, left, left if low == high else np.flatnonzero(block == high), threshold):
+            if earlier is not None:  # pairs that share an earlier band are counted there
+                others = others[(earlier[others] != earlier[i]).all(1)]
             links[i] += copies[others].sum()
             links[others] += copies[i]
             groups.join(np.append(others, i))
         linked = links > 0
         return pa.record_batch([ids[linked], ids[groups.label[linked]], links[linked]], names=["a", "b", "links"])
 
-    pairs = checkpoint(map_pairs_of_blocks(texts, ["component"], compare, "a bigint, b bigint, links bigint"))
+    pairs = checkpoint(map_pairs_of_blocks(texts, ["group", "place"], compare, "a bigint, b bigint, links bigint"))
     groups = connected_components(pairs.select("a", "b"))
     links = pairs.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = groups.join(links, "node", "left").withColumnRenamed("node", "copy_of")

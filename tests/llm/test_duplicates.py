@@ -50,6 +50,22 @@ def test_documents(spark, block_rows):
     assert near_duplicates.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_a_long_chain_of_loosely_similar_documents_is_compared_band_by_band(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK_ROWS", 4)
+    words = [f"w{i}" for i in range(4_000)]
+    starts = [20 * (i // 2) + 5 * (i % 2) for i in range(300)]  # neighbours share 0.9 and 0.73 of their word runs in turn
+    texts = [" ".join(words[s:s + 100]) for s in starts] + [" ".join(words[3_500:3_600 + i]) for i in range(6)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.groups_to_compare(near_duplicates.classes(docs)).collect()
+    assert {r.doc_id for r in groups if r.place < 0} >= set(range(300, 306))
+    assert len({r.doc_id for r in groups if r.place >= 0}) > 200
+    got = {r.doc_id: (r.n_links, r.class_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    root = components(range(len(texts)), pairs)
+    assert got == {i: (sum(i in p for p in pairs), root[i]) for i in range(len(texts))}
+
+
 def test_typographic_marks_part_words_like_plain_ones():
     plain = 'He said: "the river - wide and cold - isn\'t high", and 20 km on it was <<low>>...'
     typeset = "He said:\u00a0\u201cthe river\u2014wide and cold\u2014isn\u2019t high\u201d, and 20\u00a0km on it was \u00ablow\u00bb\u2026"
