@@ -1,14 +1,19 @@
 """Near-duplicate vectors found by the reference points they are nearest to.
 
-A bounded sample of the vectors serves as pivots. Each vector is described by
-its nearest pivots in order and entered in the inverted lists of those pivots.
-Vectors in one list that share enough pivots are compared by their exact
-cosine. Nearly equal vectors have nearly the same nearest pivots, so few links
-are missed, and a vector is compared with a small part of all others.
+Pivots are vectors of a bounded sample that lie well apart. Each vector is
+described by the first of all pivots in order of nearness. Vectors that share at
+least three of these are compared by their exact cosine. The inverted lists are
+kept for every three pivots rather than for each one, so that no list holds all
+vectors near a common pivot. Nearly equal vectors have nearly the same nearest
+pivots, so few links are missed. Pivots much closer to each other than those
+vectors are to them would swap places at random, which is why they lie apart and
+why their number doesn't grow with the table.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +23,10 @@ from payledger.llm.links import LocalGroups, connected_components, map_pairs_of_
 from payledger.sinks.store import checkpoint
 from payledger.sources.tables import read_table
 
-#: One pivot for so many vectors keeps the lists short; the bounds keep the pivots small enough to broadcast.
-VECTORS_PER_PIVOT, FEWEST_PIVOTS, MOST_PIVOTS = 100, 32, 4096
-NEAREST = 10
-SHARED = 3
+#: Vectors that pivots are chosen from, the most pivots, and the cosine that two of them stay below.
+SAMPLE, MOST_PIVOTS, APART = 4096, 256, 0.7
+#: How many nearest pivots describe a vector, and how many of them two vectors have to share to be compared.
+NEAREST, SHARED = 6, 3
 
 
 def rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -35,10 +40,26 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def distant(x: np.ndarray) -> np.ndarray:
+    """Rows of ``x`` (unit vectors), in their order, that aren't close to an earlier chosen one."""
+    chosen = []
+    while len(x) and len(chosen) < MOST_PIVOTS:
+        chosen.append(x[0])
+        x = x[x @ x[0] < APART]
+    return np.array(chosen)
+
+
+def lists_of(nearest: np.ndarray) -> np.ndarray:
+    """The inverted lists that each row of pivot numbers, in ascending order, belongs to: one for every ``SHARED`` of them."""
+    places = np.array(list(combinations(range(nearest.shape[1]), min(SHARED, nearest.shape[1]))))
+    return nearest[:, places] @ MOST_PIVOTS ** np.arange(places.shape[1])[::-1]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Vectors with an id, a label, and finite components that aren't all zero."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"  # half the size to move, as exact
+    return (vectors.select("vec_id", "label", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
             .filter("vec_id is not null and label is not null and embedding is not null")
             .filter(finite & F.exists("embedding", lambda x: x != 0)))
 
@@ -54,47 +75,43 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     spark = vectors.sparkSession
     own = usable(vectors)
     copies = checkpoint(own.groupBy("label", "embedding").agg(F.min("vec_id").alias("copy_of"), F.countDistinct("vec_id").alias("copies")))
-    n = copies.count()
-    wanted = min(max(n // VECTORS_PER_PIVOT, FEWEST_PIVOTS), MOST_PIVOTS)
-    sample = copies.select("embedding", F.xxhash64("copy_of").alias("order")).orderBy("order").limit(wanted).collect()
+    sample = copies.select("embedding", F.xxhash64("copy_of").alias("order")).orderBy("order").limit(SAMPLE).collect()
     pivots = {}  # by vector length
     for row in sample:
         pivots.setdefault(len(row["embedding"]), []).append(row["embedding"])
-    shared = spark.sparkContext.broadcast({size: unit(np.array(p)) for size, p in pivots.items()})
+    shared = spark.sparkContext.broadcast({size: distant(unit(np.array(p))) for size, p in pivots.items()})
 
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(batch: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<pivots:array<int>,lists:array<int>>")
+    def described(batch: pa.Array) -> pa.Array:
         sizes = batch.value_lengths().to_numpy(zero_copy_only=False)
         found = np.empty(len(batch), object)
         for size in np.unique(sizes):
             at = np.flatnonzero(sizes == size)
-            if size not in shared.value:  # a length that no pivot has: one list for all
-                found[at] = [[-1]] * len(at)
-                continue
-            likeness = unit(rows_of(batch.take(pa.array(at)))) @ shared.value[size].T
-            order = np.argsort(-likeness, axis=1, kind="stable")[:, :NEAREST]
-            found[at] = [o.tolist() for o in order]
-        return pa.array(found.tolist(), pa.list_(pa.int32()))
+            nearest = np.zeros((len(at), 1), int)  # a length that no pivot has: one list for all
+            if size in shared.value:
+                likeness = unit(rows_of(batch.take(pa.array(at)))) @ shared.value[size].T
+                nearest = np.sort(np.argsort(-likeness, axis=1, kind="stable")[:, :NEAREST], axis=1)
+            found[at] = [{"pivots": p, "lists": l} for p, l in zip(nearest.tolist(), lists_of(nearest).tolist())]
+        return pa.array(found.tolist(), pa.struct([("pivots", pa.list_(pa.int32())), ("lists", pa.list_(pa.int32()))]))
 
-    described = copies.withColumn("size", F.size("embedding")).withColumn("pivots", nearest_pivots("embedding"))
-    lists = spread(described.withColumn("pivot", F.explode("pivots")), ["label", "size", "pivot"], "copy_of")
+    entries = (copies.withColumn("size", F.size("embedding")).withColumn("d", described("embedding"))
+               .select("label", "size", "copy_of", "copies", "embedding", "d.pivots", F.explode("d.lists").alias("list")))
+    lists = spread(entries, ["label", "size", "list"], "copy_of")
 
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         if rows.num_rows < 2:
             return None
         rows = rows.sort_by("copy_of")
         ids, copies, block = (rows.column(c).to_numpy() for c in ("copy_of", "copies", "block"))
-        x, pivot = unit(rows_of(rows.column("embedding"))), rows.column("pivot")[0].as_py()
-        near = rows.column("pivots").combine_chunks()
-        member = np.zeros((len(ids), MOST_PIVOTS + 1), np.float32)
-        member[np.repeat(np.arange(len(ids)), near.value_lengths().to_numpy()), near.flatten().to_numpy()] = 1
-        member = member[:, member.any(0)]  # keeps the order of pivots
-        place = int(np.searchsorted(np.unique(near.flatten().to_numpy()), pivot)) if pivot >= 0 else 0
+        x = unit(rows_of(rows.column("embedding")))
+        near = rows_of(rows.column("pivots")).astype(int)
+        last = rows.column("list")[0].as_py() % MOST_PIVOTS
+        member = np.zeros((len(ids), MOST_PIVOTS), np.float32)
+        member[np.arange(len(ids))[:, None], near] = 1
+        member = member[:, :last + 1]
         low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
         a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        enough = min(SHARED, int(near.value_lengths().to_numpy().min()))
-        together = member[a] @ member[b].T >= enough
-        together &= member[a, :place] @ member[b, :place].T == 0  # only in the first list that both are in
+        together = member[a] @ member[b].T == min(SHARED, near.shape[1])  # only in the first list that both are in
         if low == high:
             together = np.triu(together, 1)
         i, j = np.nonzero(together)
@@ -109,7 +126,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         linked = links > 0
         return pa.record_batch([ids[linked], ids[groups.label[linked]], links[linked]], names=["a", "b", "links"])
 
-    pairs = checkpoint(map_pairs_of_blocks(lists, ["label", "size", "pivot"], compare, "a bigint, b bigint, links bigint"))
+    pairs = checkpoint(map_pairs_of_blocks(lists, ["label", "size", "list"], compare, "a bigint, b bigint, links bigint"))
     links = pairs.groupBy(F.col("a").alias("copy_of")).agg(F.sum("links").alias("links"))
     groups = connected_components(pairs.select("a", "b")).withColumnRenamed("node", "copy_of")
     grouped = (own.join(copies, ["label", "embedding"]).select("vec_id", "copy_of", "copies").join(links, "copy_of", "left")
