@@ -2,8 +2,8 @@
 
 Pivots are vectors of a bounded sample that lie well apart. Each vector is
 described by the first of all pivots in order of nearness. Vectors that share at
-least three of these are compared by their exact cosine. The inverted lists are
-kept for every three pivots rather than for each one, so that no list holds all
+least two of these are compared by their exact cosine. The inverted lists are
+kept for every two pivots rather than for each one, so that no list holds all
 vectors near a common pivot. Nearly equal vectors have nearly the same nearest
 pivots, so few links are missed. Pivots much closer to each other than those
 vectors are to them would swap places at random, which is why they lie apart and
@@ -26,7 +26,7 @@ from payledger.sources.tables import read_table
 #: Vectors that pivots are chosen from, the most pivots, and the cosine that two of them stay below.
 SAMPLE, MOST_PIVOTS, APART = 4096, 256, 0.7
 #: How many nearest pivots describe a vector, and how many of them two vectors have to share to be compared.
-NEAREST, SHARED = 6, 3
+NEAREST, SHARED = 5, 2
 
 
 def rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
