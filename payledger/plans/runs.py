@@ -24,6 +24,8 @@ from payledger.sources.tables import pages as read_pages, queue as read_queue
 
 # Alert of the message catalogue for a stage at which no order was found.
 EMPTY_STAGE_CODE = "2"
+# A replayed run's queue is the version numbered by its date and then, in two digits, by the attempt at writing it.
+ATTEMPTS = 100
 DAY_FIGURES = ("pages", "no_table", "short_overview", "rows_kept", "rows_rejected")
 
 
@@ -79,7 +81,8 @@ def replay_days(spark: SparkSession, queue: DataFrame, pages: DataFrame, target:
     Under ``target`` each run's payments stand in ``transactions`` under its date,
     and its queue is the version numbered by its date. They are written run by run
     in that order: first the payments, then the queue. A run that has left its queue
-    is over: replaying it again writes nothing.
+    is over: replaying it again writes nothing. One that broke off is written again,
+    beside the unfinished version, which nobody reads.
     """
     first = queue.groupBy("fto_no").agg(F.max("done").cast("int").alias("done"))
     orders = wage.detail_urls(first)
@@ -95,7 +98,7 @@ def replay_days(spark: SparkSession, queue: DataFrame, pages: DataFrame, target:
         "fto_no", F.when(F.col("f").isNotNull(), 1).otherwise(F.col("done")).alias("done"),
         F.coalesce(tries, F.lit(0)).cast("long").alias("tries"), "f.run_date", "f.page_id", "f.payments"))
 
-    over = {f"{number:08d}" for number in store.versions(spark, f"{target}/queue")}
+    over = {str(number // ATTEMPTS) for number in store.versions(spark, f"{target}/queue")}
     dates = pages.select(utc_date(pages, "fetched_at").alias("day")).where("day is not null").distinct().collect()  # a row a day
     days = sorted(row["day"] for row in dates if row["day"].strftime("%Y%m%d") not in over)
     if days:
@@ -111,9 +114,13 @@ def write_runs(spark: SparkSession, first: DataFrame, state: DataFrame, rows: Da
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{target}/transactions"))
     started = store.checkpoint(first.select("fto_no", F.col("done").alias("was")).join(state.select("fto_no", "run_date"), "fto_no"))
 
+    written = store.list_children(spark, f"{target}/queue")
+
     def queue_after(day):
+        version = f"{day:%Y%m%d}"
+        attempt = sum(name.startswith(store.VERSION_PREFIX + version) for name in written)
         done = F.when(F.col("run_date") <= F.lit(day), 1).otherwise(F.col("was")).cast("int")
-        return day, store.write_version(started.select("fto_no", done.alias("done")), f"{target}/queue", number=int(day.strftime("%Y%m%d")))
+        return day, store.write_version(started.select("fto_no", done.alias("done")), f"{target}/queue", number=int(version) * ATTEMPTS + attempt)
 
     store.run_together([lambda d=day: queue_after(d) for day in days])
 

@@ -58,11 +58,18 @@ def test_each_run_goes_on_from_the_queue_of_the_last_one(spark, queue, pages, sc
     loaded = spark.read.parquet(f"{scratch}/transactions").collect()
     assert sorted((str(r.run_date), r.transact_ref_no) for r in loaded) == [
         ("2021-01-02", "a"), ("2021-01-02", "b"), ("2021-01-04", "c"), ("2021-01-04", "d")]
-    assert store.versions(spark, f"{scratch}/queue") == [20210101, 20210102, 20210103, 20210104]
-    finished = [{r.fto_no for r in spark.read.parquet(f"{scratch}/queue/v=2021010{n}").where("done = 1").collect()} for n in range(1, 5)]
+    assert store.versions(spark, f"{scratch}/queue") == [2021010100, 2021010200, 2021010300, 2021010400]
+    finished = [{r.fto_no for r in spark.read.parquet(f"{scratch}/queue/v=2021010{n}00").where("done = 1").collect()} for n in range(1, 5)]
     assert finished == [{DONE, GOODS}, {DONE, GOODS, PAID}, {DONE, GOODS, PAID}, {DONE, GOODS, PAID, LATE}]
 
 
+def test_a_run_that_broke_off_is_written_again(spark, queue, pages, scratch):
+    os.makedirs(f"{scratch}/queue/v=2021010200/_temporary")  # what a lost run leaves
+    runs.replay_days(spark, queue, pages, scratch)
+    assert store.versions(spark, f"{scratch}/queue") == [2021010100, 2021010201, 2021010300, 2021010400]
+    assert spark.read.parquet(f"{scratch}/queue/v=2021010201").where("done = 1").count() == 3
+
+
 def files(folder):
     """Data files with the time they were written."""
     return {os.path.join(at, name): os.stat(os.path.join(at, name)).st_mtime_ns
