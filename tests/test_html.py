@@ -1,5 +1,7 @@
+import pyarrow as pa
+
 from payledger.operators import extract
-from payledger.operators.html import parse_html, parse_pages
+from payledger.operators.html import PART_BYTES, parse_html, parse_pages, parsed_batches
 
 
 def test_cells_take_first_text_node_of_direct_td():
@@ -61,3 +63,14 @@ def test_spark_parse_matches_python_parse_and_last_table_links(spark):
     rows = extract.table_rows(parsed).orderBy("page_id", "doc_row_idx").collect()
     assert [(r.table_idx, r.doc_row_idx, list(r.cells)) for r in rows] == [
         (0, 0, ["1"]), (1, 1, ["a"]), (2, 2, ["b"])]
+
+
+def test_a_large_batch_is_parsed_in_parts_of_bounded_size():
+    # Invented pages: many short ones, one without html and one longer than a part.
+    pages = [f"<table><tr><td>{i}</td></tr></table>" + " " * 5_000 for i in range(1_000)]
+    pages[10], pages[500] = None, pages[500] + " " * PART_BYTES
+    batch = pa.record_batch({"page_id": list(range(1_000)), "html": pages})
+    parts = list(parsed_batches(iter([batch])))
+    assert max(sum(len(pages[i] or "") for i in p["page_id"].to_pylist()) for p in parts if p.num_rows > 1) <= PART_BYTES
+    found = [(i, doc and doc["rows"][0]["cells"]) for p in parts for i, doc in zip(p["page_id"].to_pylist(), p["doc"].to_pylist())]
+    assert found == [(i, None if i == 10 else [str(i)]) for i in range(1_000)]
