@@ -1,5 +1,6 @@
 """Toxicity, quality and language models on made-up texts, and their exact parts against plain computations."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -72,6 +73,15 @@ def test_nearest_examples_equal_a_full_search():
         assert np.allclose(scores, np.sort(matrix[:, terms] @ weights)[::-1][:10])
 
 
+def test_line_features_take_little_more_memory_than_their_text():
+    texts = [b"Some words of a made-up text.\n" * 100] * 1400
+    tracemalloc.start()
+    quality.line_features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 17 * sum(map(len, texts))
+
+
 def test_quality_scores_part_the_classes(spark, corpus):
     docs, labels = corpus
     model = quality.fit_quality(docs, labels)
