@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from payledger.llm.tokens import encoded_documents, tokenizer_file
+from payledger.llm.tokens import WordEncoder, encoded_documents, tokenizer_file
 from payledger.sources.tables import read_table
 
 SENTENCE_PENALTY = 8
@@ -140,7 +140,7 @@ def pack_documents(documents: DataFrame, width: int = 4096, tokenizer: str | Non
             size = len(ids) - done
             return out
 
-        for doc_ids, encoded in encoded_documents(batches, definition):
+        for doc_ids, encoded in encoded_documents(batches, WordEncoder(definition)):
             for doc_id, ids in zip(doc_ids, encoded):
                 held.append((doc_id, ids, 0, len(ids) // 4))
                 size += len(ids) // 4

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.llm.tokens import encoded_documents, tokenizer_file
+from payledger.llm.tokens import encoded_documents, lasting_encoder, tokenizer_file
 from payledger.session import work_dir
 from payledger.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
         def segment() -> pa.RecordBatch:
             return pa.record_batch([[part], [before], [size], [write_segment(doc_ids, held)]], schema=schema)
 
-        for found, encoded in encoded_documents(batches, definition):
+        for found, encoded in encoded_documents(batches, lasting_encoder(definition)):
             for doc_id, ids in zip(found, encoded):
                 doc_ids.append(doc_id)
                 held.append(ids)

@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +77,14 @@ class WordEncoder:
         return self.known[key]
 
 
-def encoded_documents(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[list, list[bytes]]]:
+@lru_cache(maxsize=1)
+def lasting_encoder(definition: str) -> WordEncoder:
+    """An encoder that a Python worker keeps for its next tasks, with the words it knows."""
+    return WordEncoder(definition)
+
+
+def encoded_documents(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[tuple[list, list[bytes]]]:
     """Document ids and token ids of batches with the columns ``doc_id`` and ``text``, a bounded part at a time."""
-    encoder = WordEncoder(definition)
     for batch in batches:
         ids, at = batch.column("doc_id").to_pylist(), 0
         for part in portions(batch.column("text"), STEP_BYTES):

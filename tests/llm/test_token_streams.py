@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
@@ -41,6 +42,16 @@ def test_segments_read_back(documents):
         assert [(i, x.tolist()) for i, x in token_files.read_segment(segment)] == list(zip(ids, documents))
 
 
+def test_words_are_encoded_once_for_all_tasks_of_a_worker(monkeypatch):
+    encoded, encode_word = [], tokens.WordEncoder.encode_word
+    monkeypatch.setattr(tokens.WordEncoder, "encode_word", lambda self, word: encoded.append(word) or encode_word(self, word))
+    tokens.lasting_encoder.cache_clear()
+    for text in ("one two", "two three"):  # each stands for a task
+        batch = pa.record_batch({"doc_id": [1], "text": [text]})
+        list(tokens.encoded_documents(iter([batch]), tokens.lasting_encoder(tokens.tokenizer_file())))
+    assert sorted(encoded) == ["one", "three", "two"]
+
+
 def test_files_hold_all_documents_in_order(spark, docs, expected, scratch):
     token_files.write_tokens(docs, f"{scratch}/ids")
     start = 0
